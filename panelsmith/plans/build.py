@@ -21,6 +21,7 @@ from panelsmith.plans import measures as M
 from panelsmith.plans import unemployment as U
 from panelsmith.plans.finalize import in_window, sorted_panel
 from panelsmith.plans.ownership import ownership_panel
+from panelsmith.session import fresh_dir
 from panelsmith.sources.series import fallback_source, missing_series, target_areas
 from panelsmith.sources.sheets import error_reference
 from panelsmith.sources.sinks import read_panel_csv, write_panel_csv
@@ -76,10 +77,25 @@ class PanelBuild:
     def inputs(self) -> Inputs:
         return Inputs(self.spark, self.root)
 
+    materialize: bool = True
+
     @cached_property
     def observations(self) -> DataFrame:
+        """Loaded observations of every series.
+
+        Every panel starts from this table, so it is written once to the work
+        folder, partitioned by measure, and read back: later plans read only
+        the measure they need (partition pruning) and carry a short lineage.
+        """
         i = self.inputs
-        return fallback_source(i.series_obs, i.series_docs, i.measures)
+        obs = fallback_source(i.series_obs, i.series_docs, i.measures)
+        if not self.materialize:
+            return obs
+        path = fresh_dir(self.spark, "observations")
+        obs.write.mode("overwrite").partitionBy("measure").parquet(path)
+        return self.spark.read.parquet(path).select(
+            "series_id", "code", "measure", "date", "value", "source"
+        )
 
     @cached_property
     def src(self) -> M.SeriesSet:
