@@ -399,6 +399,313 @@ report_vals AS (
 REPORT_CHAIN = (REPORT_LINES, HEADER_TOKENS, LOCATE, EXTRACT, NORMALIZE, RESOLVE_PREFIX, REPORT_VALUES)
 
 
+# Workbooks ----------------------------------------------------------------------------
+
+OWN_ROWS = """
+own_rows AS (
+  SELECT book, row_no, cells,
+         sum(CASE WHEN starts_with(cells[1].s, 'Table 3') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY book ORDER BY row_no) AS seg_inline,
+         sum(CASE WHEN starts_with(cells[1].s, 'Table 3') OR cells[1].s = 'State' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY book ORDER BY row_no) AS seg_sub
+  FROM sheet_rows WHERE starts_with(book, 'ownership'))"""
+
+INLINE = """
+inline_hdr AS (
+  SELECT book, seg_inline, arg_min(row_no, row_no) AS hdr_row,
+         arg_min(CAST(regexp_extract(cells[2].s, '20[0-9]{2}') AS INTEGER), row_no) AS year
+  FROM own_rows
+  WHERE cells[1].s = 'State' AND contains(cells[2].s, 'Quarter')
+    AND regexp_matches(cells[2].s, '20[0-9]{2}')
+  GROUP BY book, seg_inline),
+inline_rows AS (
+  SELECT r.book, r.row_no, h.year
+  FROM own_rows r JOIN inline_hdr h ON h.book = r.book AND h.seg_inline = r.seg_inline
+  WHERE r.row_no > h.hdr_row AND contains(r.cells[1].s, '....'))"""
+
+SUBHDR = """
+sub_hdr AS (
+  SELECT book, seg_sub, min(row_no) AS hdr_row, arg_min(CAST(cells[2].n AS INTEGER), row_no) AS year
+  FROM own_rows
+  WHERE len(cells) >= 8 AND cells[1].s IS NULL AND cells[1].n IS NULL
+    AND cells[2].n = floor(cells[2].n) AND cells[2].n BETWEEN 2000 AND 2030
+    AND cells[4].n = cells[2].n AND cells[6].n = cells[2].n AND cells[8].n = cells[2].n
+  GROUP BY book, seg_sub),
+sub_rows AS (
+  SELECT r.book, r.row_no, h.year
+  FROM own_rows r JOIN sub_hdr h ON h.book = r.book AND h.seg_sub = r.seg_sub
+  WHERE r.row_no > h.hdr_row AND contains(r.cells[1].s, '....'))"""
+
+UNPIVOT = """
+pairs AS (
+  SELECT t.book, t.row_no, t.layout, r.cells[1].s AS label, t.year, q.quarter,
+         r.cells[2 * q.quarter].n AS rate, r.cells[2 * q.quarter + 1].n AS margin
+  FROM (SELECT book, row_no, year, 'inline' AS layout FROM inline_rows
+        UNION ALL SELECT book, row_no, year, 'sub' FROM sub_rows) t
+  JOIN own_rows r ON r.book = t.book AND r.row_no = t.row_no
+  CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS quarter) q
+  WHERE len(r.cells) >= 2 * q.quarter AND r.cells[2 * q.quarter].n IS NOT NULL)"""
+
+ALLOW = f"""
+allow AS (
+  SELECT DISTINCT a.code AS state_abbr, a.name AS state
+  FROM sheet_rows s JOIN areas a ON a.code = upper({_trim('s.cells[1].s')})
+  WHERE starts_with(s.book, 'target_areas'))"""
+
+SHEET_NAMES = f"""
+sheet_names AS (
+  SELECT a.code, a.name, {_norm_name('a.name')} AS nname
+  FROM areas a JOIN (SELECT {_norm_name('name')} AS nname, min(area_id) AS area_id
+                     FROM areas GROUP BY 1) m ON m.area_id = a.area_id)"""
+
+RESOLVE_EXACT = f"""
+resolved_exact AS (
+  SELECT l.label, n.code AS state_abbr, n.name AS state
+  FROM (SELECT DISTINCT cells[1].s AS label FROM sheet_rows
+        WHERE starts_with(book, 'ownership') AND contains(cells[1].s, '....')) l
+  JOIN sheet_names n ON n.nname = {_norm_name("split_part(l.label, '.', 1)")})"""
+
+TIDY = """
+tidy AS (
+  SELECT state_abbr, state_name, year, 'Q' || quarter AS quarter,
+         rate AS homeownership_rate_pct, margin AS margin_of_error
+  FROM (
+    SELECT r.state_abbr, r.state AS state_name, p.year, p.quarter, p.rate, p.margin,
+           row_number() OVER (PARTITION BY r.state_abbr, p.year, p.quarter
+                              ORDER BY CASE p.layout WHEN 'sub' THEN 1 ELSE 0 END DESC, p.row_no DESC) AS rn
+    FROM pairs p JOIN resolved_exact r ON r.label = p.label
+    WHERE r.state_abbr IN (SELECT state_abbr FROM allow)) WHERE rn = 1)"""
+
+WORKBOOK = (OWN_ROWS, INLINE, SUBHDR, UNPIVOT, ALLOW, SHEET_NAMES, RESOLVE_EXACT, TIDY)
+
+
+def _ownership(s: int = 2001, e: int = 2025, c: int = 2005, backfill: bool = True) -> str:
+    annual = (
+        f"""
+    UNION ALL
+    SELECT v.state_abbr, v.year, q.quarter, v.rate, CAST(NULL AS DOUBLE), 1
+    FROM report_vals v CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS quarter) q
+    WHERE v.year BETWEEN {s} AND {c - 1}
+       OR v.year IN (SELECT y FROM bridge)"""
+        if backfill
+        else ""
+    )
+    w_from = f"WHERE year >= {c}" if backfill else ""
+    return f"""
+bridge AS (
+  SELECT y FROM (SELECT unnest(generate_series({c}, coalesce((SELECT min(year) FROM tidy), {c}) - 1)) AS y)),
+own_src AS (
+  SELECT state_abbr, year, quarter, rate, margin FROM (
+    SELECT *, row_number() OVER (PARTITION BY state_abbr, year, quarter ORDER BY pri) AS rn FROM (
+      SELECT state_abbr, year, CAST(substr(quarter, 2) AS INTEGER) AS quarter,
+             homeownership_rate_pct AS rate, margin_of_error AS margin, 0 AS pri
+      FROM tidy {w_from}{annual})) WHERE rn = 1),
+ownership AS (
+  SELECT a.state, o.state_abbr, o.year, o.quarter,
+         last_day(make_date(o.year, o.quarter * 3, 1)) AS date,
+         o.rate AS homeownership_rate, o.margin AS margin_of_error
+  FROM own_src o JOIN allow a ON a.state_abbr = o.state_abbr
+  JOIN targets t ON t.code = o.state_abbr
+  WHERE o.year BETWEEN {s} AND {e})"""
+
+
+# Assembled panel files -------------------------------------------------------------
+
+_NULL_TOKENS = (
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+# The column contract of each assembled table: file name, frequency, and its
+# columns in order with their kind.
+CONTRACT = """
+contract(tbl, base, freq, name, cpos, kind) AS (VALUES
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'state', 0, 'key'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'state_abbr', 1, 'key'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'year', 2, 'period'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'quarter', 3, 'period'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'date', 4, 'date'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'real_gdp_per_capita', 5, 'measure'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'real_gdp_millions_chained_2017_dollars', 6, 'optional'),
+  ('gdp_per_capita', 'real_gdp_per_capita_by_state.csv', 'Q', 'population', 7, 'optional'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'state', 0, 'key'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'state_abbr', 1, 'key'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'year', 2, 'period'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'quarter', 3, 'period'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'date', 4, 'date'),
+  ('income_per_capita', 'personal_income_per_capita_by_state.csv', 'Q', 'personal_income_per_capita', 5, 'measure'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'state', 0, 'key'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'state_abbr', 1, 'key'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'year', 2, 'period'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'month', 3, 'period'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'date', 4, 'date'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'unemployment_rate', 5, 'measure'),
+  ('monthly_rate', 'monthly_unemployment_rate_by_state.csv', 'M', 'margin_of_error', 6, 'measure'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'state', 0, 'key'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'state_abbr', 1, 'key'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'year', 2, 'period'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'quarter', 3, 'period'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'date', 4, 'date'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'unemployment_rate', 5, 'measure'),
+  ('quarterly_rate', 'unemployment_rate_by_state.csv', 'Q', 'margin_of_error', 6, 'measure'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'state', 0, 'key'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'state_abbr', 1, 'key'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'year', 2, 'period'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'quarter', 3, 'period'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'date', 4, 'date'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'homeownership_rate', 5, 'measure'),
+  ('ownership', 'homeownership_rate_by_state.csv', 'Q', 'margin_of_error', 6, 'measure'))"""
+
+STD = f"""
+std AS (
+  SELECT file, CAST(pos AS INTEGER) AS position, header,
+         regexp_replace(lower({_trim('header')}), '{_WS}+', '_', 'g') AS name
+  FROM (SELECT file, unnest(fields) AS header, unnest(generate_series(0, len(fields) - 1)) AS pos
+        FROM panel_lines WHERE line_no = 1)),
+stdk AS (SELECT *, name <> '' AND NOT starts_with(name, 'unnamed') AS kept FROM std)"""
+
+SCAN = f"""
+scan AS (
+  SELECT c.file, c.line_no, CAST(c.pos AS INTEGER) AS position, s.header, s.name,
+         CASE WHEN s.name = 'state_abbr' OR c.txt NOT IN ({_NULL_TOKENS}) THEN c.txt END AS raw,
+         c.txt
+  FROM (SELECT file, line_no, unnest(fields) AS txt, unnest(generate_series(0, len(fields) - 1)) AS pos
+        FROM panel_lines WHERE line_no > 1) c
+  JOIN std s ON s.file = c.file AND s.position = c.pos)"""
+
+CLEAN = f"""
+clean AS (
+  SELECT s.file, s.line_no, s.name,
+         CASE WHEN {_trim('s.raw')} NOT IN ('nan', 'None', '') THEN {_trim('s.raw')} END AS clean
+  FROM scan s JOIN stdk k ON k.file = s.file AND k.position = s.position WHERE k.kept)"""
+
+COERCE = f"""
+ftab AS (
+  SELECT f.file, c.tbl, c.freq
+  FROM (SELECT DISTINCT file FROM panel_lines) f
+  JOIN (SELECT DISTINCT tbl, base, freq FROM contract) c ON regexp_extract(f.file, '([^/]+)$', 1) = c.base),
+numcells AS (
+  SELECT cl.file, cl.line_no, cl.name, c.kind = 'period' AS is_period, {_decimal('cl.clean')} AS d
+  FROM clean cl JOIN ftab f ON f.file = cl.file
+  JOIN contract c ON c.tbl = f.tbl AND c.name = cl.name
+  WHERE c.kind IN ('period', 'measure', 'optional')),
+numvals AS (
+  SELECT file, line_no, name, is_period,
+         CASE WHEN NOT is_period THEN d
+              WHEN d = floor(d) AND NOT (name = 'quarter' AND d NOT BETWEEN 1 AND 4)
+                   AND NOT (name = 'month' AND d NOT BETWEEN 1 AND 12) THEN d END AS number
+  FROM numcells),
+good AS (
+  SELECT n.file, n.line_no FROM numvals n JOIN ftab f ON f.file = n.file
+  WHERE n.is_period AND n.number IS NOT NULL
+  GROUP BY n.file, n.line_no HAVING count(*) = 2),
+coerced AS (
+  SELECT v.file, v.line_no, v.name, v.number FROM numvals v
+  JOIN good g ON g.file = v.file AND g.line_no = v.line_no)"""
+
+ISO = f"""
+periods AS (
+  SELECT file, line_no,
+         CAST(max(number) FILTER (WHERE name = 'year') AS INTEGER) AS year,
+         CAST(max(number) FILTER (WHERE name = 'quarter') AS INTEGER) AS quarter,
+         CAST(max(number) FILTER (WHERE name = 'month') AS INTEGER) AS month
+  FROM coerced GROUP BY file, line_no),
+iso AS (
+  SELECT p.file, p.line_no, p.year, p.quarter, p.month,
+         CASE WHEN p.file IN (SELECT file FROM stdk WHERE kept AND name = 'date')
+              THEN {_date('cl.clean')}
+              WHEN p.month IS NOT NULL THEN last_day(make_date(p.year, p.month, 1))
+              ELSE last_day(make_date(p.year, p.quarter * 3, 1)) END AS date
+  FROM periods p LEFT JOIN clean cl ON cl.file = p.file AND cl.line_no = p.line_no AND cl.name = 'date')"""
+
+CANON = f"""
+canon AS (
+  SELECT s.file, s.line_no, upper({_trim('s.txt')}) AS state_abbr, a.name AS state, a.kind
+  FROM scan s LEFT JOIN areas a ON a.code = upper({_trim('s.txt')})
+  WHERE s.name = 'state_abbr')"""
+
+PANEL_CLEAN = (CONTRACT, STD, SCAN, CLEAN, COERCE, ISO, CANON)
+
+CLEAN_QUARTERLY = """
+cq_lines AS (
+  SELECT i.file, i.line_no, c.state, c.state_abbr, i.year, i.quarter, i.date
+  FROM iso i JOIN canon c ON c.file = i.file AND c.line_no = i.line_no
+  WHERE c.kind = 'area' AND i.year BETWEEN 2001 AND 2025
+    AND regexp_extract(i.file, '([^/]+)$', 1) = 'unemployment_rate_by_state.csv'),
+cq_last AS (
+  SELECT * FROM cq_lines
+  QUALIFY row_number() OVER (PARTITION BY file, state_abbr, date ORDER BY line_no DESC) = 1),
+clean_quarterly AS (
+  SELECT l.state, l.state_abbr, l.year, l.quarter, l.date,
+         max(n.number) FILTER (WHERE n.name = 'unemployment_rate') AS unemployment_rate,
+         max(n.number) FILTER (WHERE n.name = 'margin_of_error') AS margin_of_error
+  FROM cq_last l LEFT JOIN coerced n ON n.file = l.file AND n.line_no = l.line_no
+  GROUP BY l.file, l.line_no, l.state, l.state_abbr, l.year, l.quarter, l.date)"""
+
+
+# Quality reports ---------------------------------------------------------------------
+
+FACTS = """
+facts AS (
+  SELECT 'gdp_per_capita' AS file, state_abbr, year, quarter AS period, date, real_gdp_per_capita AS v FROM gdp
+  UNION ALL SELECT 'income_per_capita', state_abbr, year, quarter, date, personal_income_per_capita FROM income
+  UNION ALL SELECT 'monthly_rate', state_abbr, year, month, date, unemployment_rate FROM monthly
+  UNION ALL SELECT 'quarterly_rate', state_abbr, year, quarter, date, unemployment_rate FROM quarterly
+  UNION ALL SELECT 'ownership', state_abbr, year, quarter, date, homeownership_rate FROM ownership),
+tnames(file, ord, periods, first_end) AS (VALUES
+  ('gdp_per_capita', 1, 100, DATE '2001-03-31'), ('income_per_capita', 2, 100, DATE '2001-03-31'),
+  ('monthly_rate', 3, 300, DATE '2001-01-31'), ('quarterly_rate', 4, 100, DATE '2001-03-31'),
+  ('ownership', 5, 100, DATE '2001-03-31')),
+cover AS (
+  SELECT n.file,
+    coalesce((SELECT string_agg(t.code, ',' ORDER BY t.code) FROM targets t
+              WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.file = n.file AND f.state_abbr = t.code)), '') AS missing,
+    coalesce((SELECT string_agg(DISTINCT f.state_abbr, ',' ORDER BY f.state_abbr) FROM facts f
+              WHERE f.file = n.file AND f.state_abbr NOT IN (SELECT code FROM targets)), '') AS extra
+  FROM tnames n),
+profile AS (
+  SELECT n.file, count(f.file) AS rows, count(DISTINCT f.state_abbr) AS unique_states,
+         min(f.date) AS min_date, max(f.date) AS max_date,
+         count(f.file) - count(f.v) AS missing_values,
+         count(f.file) - (SELECT count(*) FROM (SELECT DISTINCT state_abbr, date FROM facts g WHERE g.file = n.file))
+           AS duplicate_state_date_rows,
+         c.missing = '' AND c.extra = '' AS all_states_present,
+         c.missing AS missing_states, c.extra AS extra_states
+  FROM tnames n LEFT JOIN facts f ON f.file = n.file JOIN cover c ON c.file = n.file
+  GROUP BY n.file, c.missing, c.extra)"""
+
+GRADE = """
+grade AS (
+  SELECT p.file, p.rows, n.periods * (SELECT count(*) FROM targets) AS expected_rows,
+         p.rows = n.periods * (SELECT count(*) FROM targets) AS row_count_matches_expected,
+         CASE WHEN NOT p.all_states_present OR p.duplicate_state_date_rows > 0 THEN 'error'
+              WHEN coalesce(p.min_date > n.first_end, FALSE) THEN 'partial_date_range'
+              WHEN p.missing_values > 0 OR p.rows <> n.periods * (SELECT count(*) FROM targets) THEN 'warning'
+              ELSE 'ok' END AS status,
+         concat_ws(' ',
+           CASE WHEN p.min_date > n.first_end THEN
+             printf('Earliest date %s is after the first period ending %s.', p.min_date, n.first_end) END,
+           CASE WHEN p.rows <> n.periods * (SELECT count(*) FROM targets) THEN
+             printf('Row count %d differs from expected %d.', p.rows, n.periods * (SELECT count(*) FROM targets)) END,
+           CASE WHEN p.missing_values > 0 THEN printf('%d null values.', p.missing_values) END,
+           CASE WHEN p.missing_states <> '' THEN 'Missing entities: ' || p.missing_states || '.' END,
+           CASE WHEN p.extra_states <> '' THEN 'Extra entities: ' || p.extra_states || '.' END,
+           CASE WHEN p.duplicate_state_date_rows > 0 THEN
+             printf('%d duplicate entity-date rows.', p.duplicate_state_date_rows) END) AS notes
+  FROM profile p JOIN tnames n USING (file))"""
+
+BOUNDS = """
+bounds AS (
+  SELECT n.file, min((f.year, f.period)) AS lo, max((f.year, f.period)) AS hi, count(f.file) AS n_rows
+  FROM tnames n LEFT JOIN facts f ON f.file = n.file GROUP BY n.file)"""
+
+ALL_PANELS = (
+    *SERIES, *POP_CHAIN, _load("OTOT"), JOIN_ANNUAL, PER_CAPITA, _load("OPCI"), OPCI_Q,
+    ROUTE.format(s=2001), _income(), _load("RGSP"), _load("RQGSP"), _gdp(), *UR_CHAIN, QUARTERLY,
+    *WORKBOOK, *REPORT_CHAIN, _ownership(), FACTS,
+)
+
+
 def _sel(*ctes: str, body: str) -> str:
     return _with(*ctes) + body
 
@@ -493,4 +800,65 @@ SELECT state, state_abbr, year, month, last_day(make_date(year, month, 1)) AS da
     "normalize_labels": _sel(REPORT_LINES, EXTRACT, NORMALIZE, body="SELECT * FROM norm_labels"),
     "resolve_names_prefix": _sel(REPORT_LINES, EXTRACT, NORMALIZE, RESOLVE_PREFIX, body="SELECT * FROM resolved"),
     "report_year_values": _sel(TARGETS, *REPORT_CHAIN, body="SELECT * FROM report_vals"),
+    "entity_allow_list": _sel(ALLOW, body="SELECT * FROM allow"),
+    "blocks_inline_header": _sel(OWN_ROWS, INLINE, body="SELECT * FROM inline_rows"),
+    "blocks_subheader": _sel(OWN_ROWS, SUBHDR, body="SELECT * FROM sub_rows"),
+    "unpivot_value_pairs": _sel(OWN_ROWS, INLINE, SUBHDR, UNPIVOT, body="SELECT * FROM pairs"),
+    "resolve_names_exact": _sel(SHEET_NAMES, RESOLVE_EXACT, body="SELECT * FROM resolved_exact"),
+    "tidy_workbook": _sel(*WORKBOOK, body="SELECT * FROM tidy"),
+    "bridge_years": _sel(*WORKBOOK, body="""
+SELECT CAST(y AS INTEGER) AS year
+FROM (SELECT unnest(generate_series(2005, coalesce((SELECT min(year) FROM tidy), 2005) - 1)) AS y)"""),
+    "annual_to_quarters": _sel(TARGETS, *REPORT_CHAIN, body="""
+SELECT v.state_abbr, v.year, q.quarter, v.rate AS homeownership_rate, CAST(NULL AS DOUBLE) AS margin_of_error
+FROM report_vals v CROSS JOIN (SELECT CAST(unnest([1, 2, 3, 4]) AS INTEGER) AS quarter) q
+WHERE v.year BETWEEN 2001 AND 2006"""),
+    "ownership_panel": _sel(TARGETS, *WORKBOOK, *REPORT_CHAIN, _ownership(), body="SELECT * FROM ownership"),
+    "standardize_columns": _sel(STD, body="SELECT file, position, header, name, kept FROM stdk"),
+    "scan_panel_csv": _sel(STD, SCAN, body="SELECT file, line_no, position, header, raw FROM scan"),
+    "clean_strings": _sel(STD, SCAN, CLEAN, body="SELECT * FROM clean"),
+    "coerce_types": _sel(*PANEL_CLEAN, body="SELECT * FROM coerced"),
+    "iso_dates": _sel(*PANEL_CLEAN, body="SELECT file, line_no, date FROM iso"),
+    "canonicalize_entities": _sel(STD, SCAN, CANON, body="SELECT file, line_no, state_abbr, state FROM canon"),
+    "duplicate_count": _sel(STD, SCAN, body=f"""
+SELECT file, sum(n) AS rows, sum(n - 1) AS duplicates FROM (
+  SELECT s.file, count(*) AS n FROM (
+    SELECT file, line_no,
+           upper({_trim("max(txt) FILTER (WHERE name = 'state_abbr')")}) AS code,
+           max(raw) FILTER (WHERE name = 'date') AS d,
+           max(raw) FILTER (WHERE name = 'year') AS y,
+           max(raw) FILTER (WHERE name = 'quarter') AS q,
+           bool_or(name = 'date') AS has_date_cell
+    FROM scan GROUP BY file, line_no) s
+  GROUP BY s.file, s.code,
+           CASE WHEN s.file IN (SELECT file FROM std WHERE name = 'date') THEN s.d ELSE s.y END,
+           CASE WHEN s.file IN (SELECT file FROM std WHERE name = 'date') THEN NULL ELSE s.q END)
+GROUP BY file"""),
+    "dedupe_keep_last": _sel(*PANEL_CLEAN, body="""
+SELECT i.file, c.state_abbr, i.date, max(i.line_no) AS line_no
+FROM iso i JOIN canon c ON c.file = i.file AND c.line_no = i.line_no
+GROUP BY i.file, c.state_abbr, i.date"""),
+    "conform_schema": _sel(CONTRACT, STD, body="""
+SELECT f.file, c.name, c.cpos AS position,
+       EXISTS (SELECT 1 FROM stdk k WHERE k.file = f.file AND k.kept AND k.name = c.name) AS present
+FROM (SELECT DISTINCT file FROM std) f
+JOIN contract c ON regexp_extract(f.file, '([^/]+)$', 1) = c.base
+UNION ALL
+SELECT DISTINCT k.file, k.name, CAST(NULL AS INTEGER), TRUE
+FROM stdk k JOIN contract c0 ON regexp_extract(k.file, '([^/]+)$', 1) = c0.base
+WHERE k.kept AND k.name NOT IN (
+  SELECT c.name FROM contract c WHERE regexp_extract(k.file, '([^/]+)$', 1) = c.base)"""),
+    "clean_panel": _sel(TARGETS, *PANEL_CLEAN, CLEAN_QUARTERLY, body="SELECT * FROM clean_quarterly"),
+    "profile_panel": _sel(*ALL_PANELS, body="SELECT * FROM profile"),
+    "grade_panel": _sel(*ALL_PANELS, GRADE, body="SELECT * FROM grade"),
+    "entity_set_diff": _sel(*ALL_PANELS, body="""
+SELECT file, missing, extra, missing = '' AND extra = '' AS equal FROM cover"""),
+    "coverage_range": _sel(*ALL_PANELS, BOUNDS, body="""
+SELECT file, CASE WHEN n_rows > 0 THEN
+  printf('%d%s%d-%d%s%d', lo[1], CASE WHEN file = 'monthly_rate' THEN 'M' ELSE 'Q' END, lo[2],
+         hi[1], CASE WHEN file = 'monthly_rate' THEN 'M' ELSE 'Q' END, hi[2]) END AS date_range
+FROM bounds"""),
+    "reaches_start": _sel(*ALL_PANELS, BOUNDS, body="""
+SELECT file, coalesce(lo[1] = 2001 AND lo[2] = 1, FALSE) AS reaches FROM bounds"""),
+    "build_panel_set": _sel(*ALL_PANELS, GRADE, body="SELECT file, rows, status FROM grade"),
 }
