@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (the White_Space property: tabs, no-break and other
-# space separators included), at either end of a text.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tabs, line breaks, no-break and the
+# other space separators), as code points: U+0009-000D, U+0020, U+0085,
+# U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in (
+        0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+        *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
+)
 # A plain decimal: optional minus, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # An unsigned decimal low/high pair separated by a hyphen or an en dash.
@@ -31,8 +38,12 @@ def _col(c: Column | str) -> Column:
 
 
 def unicode_trim(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, NBSP, ...)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (tabs, NBSP, ...).
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    the hot path of every parsed cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def collapse_space(c: Column | str) -> Column:
@@ -47,11 +58,16 @@ def plain_decimal(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """Read text that is exactly ``yyyy-MM-dd`` naming a real day, else null."""
+    """Read text that is exactly ``yyyy-MM-dd`` naming a real day, else null.
+
+    The pattern fixes the layout; the cast then rejects days that do not
+    exist (``2021-02-30``).  A cast is several times cheaper than a
+    formatter-based parse.  Year 0 names no calendar day and gives null.
+    """
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(c, "yyyy-MM-dd"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~c.startswith("0000"),
+        c.try_cast("date"),
     )
 
 

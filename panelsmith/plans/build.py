@@ -135,6 +135,29 @@ class PanelBuild:
             "ownership": self.ownership(),
         }
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(self.spark, f"{self.window.name}-{name}")
+        sorted_panel(df).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The five tables, each computed once, written sorted to the work
+        folder and read back.
+
+        Reports over several tables read these, so no table is recomputed
+        per report, and the quarterly table is averaged from the stored
+        monthly one.
+        """
+        monthly = self._stored(self.monthly(), "monthly_rate")
+        return {
+            "gdp_per_capita": self._stored(self.gdp(), "gdp_per_capita"),
+            "income_per_capita": self._stored(self.income(), "income_per_capita"),
+            "monthly_rate": monthly,
+            "quarterly_rate": self._stored(self.quarterly(monthly), "quarterly_rate"),
+            "ownership": self._stored(self.ownership(), "ownership"),
+        }
+
     def missing_series(self) -> DataFrame:
         i = self.inputs
         return missing_series(self.observations, i.areas, i.measures)
@@ -205,11 +228,22 @@ def build_panel_set(spark: SparkSession, root: str, out: str, window: PanelWindo
     layer and its report; return ``file, rows, status`` per table."""
     b = PanelBuild(spark, root, window)
     run_dir = f"{out.rstrip('/')}/runs/{window.name}-{uuid.uuid4().hex[:12]}"
-    tables = b.tables()
+    monthly = b.monthly()
+    path = f"{run_dir}/raw/monthly_rate"
+    write_panel_csv(sorted_panel(monthly), path)
+    monthly = read_panel_csv(spark, path, monthly.schema)
+    tables = {
+        "gdp_per_capita": b.gdp(),
+        "income_per_capita": b.income(),
+        "monthly_rate": monthly,
+        "quarterly_rate": b.quarterly(monthly),
+        "ownership": b.ownership(),
+    }
     raw = {}
     for name, df in tables.items():
         path = f"{run_dir}/raw/{name}"
-        write_panel_csv(sorted_panel(df), path)
+        if name != "monthly_rate":
+            write_panel_csv(sorted_panel(df), path)
         raw[name] = read_panel_csv(spark, path, df.schema)
     write_panel_csv(source_notes(raw, window), f"{run_dir}/raw/source_notes")
     targets = b.targets

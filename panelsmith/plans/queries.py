@@ -290,18 +290,18 @@ def ownership_panel(spark, root):
 # Quality and provenance ---------------------------------------------------------------
 
 def _facts(spark, root):
-    return Q.panel_facts(_build(spark, root).tables())
+    return Q.panel_facts(_build(spark, root).stored_tables)
 
 
 def profile_panel(spark, root):
     b = _build(spark, root)
-    prof = Q.profile_panel(Q.panel_facts(b.tables()), b.targets, B.TABLE_NAMES)
+    prof = Q.profile_panel(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
     return _written(spark, prof, "data_quality_report")
 
 
 def grade_panel(spark, root):
     b = _build(spark, root)
-    prof = Q.profile_panel(Q.panel_facts(b.tables()), b.targets, B.TABLE_NAMES)
+    prof = Q.profile_panel(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
     graded = Q.grade_panel(prof, b.targets, FULL)
     return _written(spark, graded, "graded_report").select(
         "file", "rows", "expected_rows", "row_count_matches_expected", "status", "notes"
@@ -318,11 +318,11 @@ def reaches_start(spark, root):
 
 def entity_set_diff(spark, root):
     b = _build(spark, root)
-    return Q.entity_set_diff(Q.panel_facts(b.tables()), b.targets, B.TABLE_NAMES)
+    return Q.entity_set_diff(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
 
 
 def source_notes(spark, root):
-    return _written(spark, B.source_notes(_build(spark, root).tables(), FULL), "source_notes")
+    return _written(spark, B.source_notes(_build(spark, root).stored_tables, FULL), "source_notes")
 
 
 def build_panel_set(spark, root, window: str = "full"):

@@ -9,12 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans are written for.  AQE re-plans joins from the measured
-# size of each shuffle (broadcasting only sides under the threshold), splits
-# skewed partitions and coalesces small ones.
+# size of each shuffle, splits skewed partitions and coalesces small ones.
+# Broadcast joins are chosen only from those measured sizes: the static
+# planner's estimate (file size times a guess) is switched off, so a large
+# input is never broadcast on a guess, while a side measured under the
+# adaptive threshold at run time still is.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -53,18 +53,19 @@ def landing_summary(series_obs: DataFrame) -> DataFrame:
     """One row per landing: its series, row count and usability.
 
     A landing is unusable if any row has a third field (``wrong_width``, a
-    blank field counts) or no row has a valid date (``no_rows``).  The
-    aggregate is partial on the map side, so only one small row per landing
-    and task crosses the shuffle.
+    blank field counts) or no row has a valid date (``no_rows``).  The file
+    of a landing names its series, so ``series_id`` is a grouping key rather
+    than an aggregate: every aggregate is then a count, which keeps the
+    partial aggregation in a hash map on the map side, and only one small
+    row per landing and task crosses the shuffle.
     """
     return (
         series_obs.select(
             "file", "landed_at", "series_id", "extra_text",
             strict_date("date_text").isNotNull().alias("_valid"),
         )
-        .groupBy(*LANDING)
+        .groupBy(*LANDING, "series_id")
         .agg(
-            F.max("series_id").alias("series_id"),
             F.count(F.lit(1)).alias("rows"),
             F.count("extra_text").alias("_wide"),
             F.count_if("_valid").alias("_dated"),
@@ -104,20 +105,54 @@ def scan_series_csv(series_obs: DataFrame, start=None) -> DataFrame:
     )
 
 
+# Above this many measure names, the suffix split joins instead of building
+# one expression.
+MAX_INLINE_MEASURES = 1000
+
+
+def measure_names(measures: DataFrame, limit: int = MAX_INLINE_MEASURES) -> list[str] | None:
+    """The measure names, longest first, if there are at most ``limit``.
+
+    ``measures`` is a small dimension (one row per measure suffix); reading
+    at most ``limit + 1`` names keeps the driver-side read bounded whatever
+    the table holds.  ``None`` means the table is too large to inline.
+    """
+    rows = measures.select("measure").distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted((r["measure"] for r in rows if r["measure"]), key=lambda m: (-len(m), m))
+
+
 def split_series_id(series: DataFrame, measures: DataFrame) -> DataFrame:
     """Add ``code`` and ``measure``: the longest measure ending ``series_id``.
 
-    Every suffix of each distinct series id is matched with an equi-join on
-    the measure names, so there is no nested-loop join.  Series with no
+    With a bounded measure dimension the split is one projection: a
+    ``CASE`` over the measure names, longest first, so no join or shuffle is
+    added.  A larger dimension is matched by exploding every suffix of each
+    distinct series id and equi-joining on the measure name.  Series with no
     measure suffix are dropped.
     """
+    names = measure_names(measures)
+    if names is not None:
+        if not names:
+            return series.limit(0).withColumn("measure", F.lit(None).cast("string")).withColumn(
+                "code", F.lit(None).cast("string")
+            )
+        sid = F.col("series_id")
+        measure = F.when(sid.endswith(names[0]), F.lit(names[0]))
+        for m in names[1:]:
+            measure = measure.when(sid.endswith(m), F.lit(m))
+        return (
+            series.withColumn("measure", measure)
+            .where(F.col("measure").isNotNull())
+            .withColumn("code", F.expr("substring(series_id, 1, length(series_id) - length(measure))"))
+        )
     ids = series.select("series_id").distinct()
     suffixes = ids.select(
         "series_id",
         F.explode(F.sequence(F.lit(1), F.length("series_id"))).alias("_n"),
     ).withColumn("measure", F.expr("substring(series_id, -_n, _n)"))
-    # ``measures`` is a fixed dimension of a handful of rows.
-    matched = suffixes.join(F.broadcast(measures.select("measure").distinct()), "measure")
+    matched = suffixes.join(measures.select("measure").distinct(), "measure")
     best = matched.groupBy("series_id").agg(F.max_by("measure", "_n").alias("measure"))
     best = best.withColumn("code", F.expr("substring(series_id, 1, length(series_id) - length(measure))"))
     return series.join(best, "series_id")
@@ -147,11 +182,13 @@ def ingest_series_files(series_obs: DataFrame, measures: DataFrame, start=None)
     picked = rows.join(chosen, LANDING)
     # A series has exactly one current landing, so grouping by landing and
     # date is grouping by series and date; it also reuses the join's
-    # partitioning on the landing key when the join shuffles.
+    # partitioning on the landing key when the join shuffles.  The text
+    # columns are grouping keys and the aggregate holds only fixed-width
+    # values, so it runs as a hash aggregate with a map-side combine.
     return (
-        picked.groupBy("file", "landed_at", "date")
-        .agg(F.max_by(F.struct("series_id", "code", "measure", "value"), "row_no").alias("_r"))
-        .select("_r.series_id", "_r.code", "_r.measure", "date", "_r.value", "landed_at")
+        picked.groupBy("file", "landed_at", "series_id", "code", "measure", "date")
+        .agg(F.max_by("value", "row_no").alias("value"))
+        .select("series_id", "code", "measure", "date", "value", "landed_at")
     )
 
 
