@@ -125,9 +125,9 @@ def process_batch(table: IngestTable, measures: DataFrame, batch: DataFrame, bat
             .where(F.col("date").isNotNull() & (F.col("date") >= S._start(start)))
             .select("file", "landed_at", "row_no", "date", "value")
             .join(winners, ["file", "landed_at"])
-            .groupBy("file", "landed_at", "date")
-            .agg(F.max_by(F.struct("series_id", "code", "measure", "value"), "row_no").alias("_r"))
-            .select("_r.series_id", "_r.code", "_r.measure", "date", "_r.value", "landed_at", "file")
+            .groupBy("file", "landed_at", "series_id", "code", "measure", "date")
+            .agg(F.max_by("value", "row_no").alias("value"))
+            .select("series_id", "code", "measure", "date", "value", "landed_at", "file")
         )
         rows.write.mode("overwrite").parquet(table.path("rows", batch_id))
         new_index = prior.join(winners.select("series_id"), "series_id", "left_anti").unionByName(winners)
