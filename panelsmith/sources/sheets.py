@@ -2,8 +2,7 @@
 
 Workbooks are landed as one row per sheet row: ``book``, ``sheet``,
 ``row_no`` and ``cells`` (``ARRAY<STRUCT<s STRING, n DOUBLE>>``, text in
-``s``, number in ``n``).  :mod:`panelsmith.sources.xlsx` produces the same
-layout from ``.xlsx`` files.
+``s``, number in ``n``), formulas already replaced by their stored results.
 """
 
 from __future__ import annotations
