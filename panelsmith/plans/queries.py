@@ -42,8 +42,14 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _build(spark: SparkSession, root: str) -> B.PanelBuild:
-    return B.PanelBuild(spark, root, FULL)
+def _build(spark: SparkSession, root: str, materialize: bool = False) -> B.PanelBuild:
+    """A build over the tables under ``root``.
+
+    A job that makes one table reads the observations lazily, so the measure
+    it needs is filtered before the landings are joined; jobs over several
+    tables (``materialize``) store the observations once and read them back.
+    """
+    return B.PanelBuild(spark, root, FULL, materialize=materialize)
 
 
 # Landed series ---------------------------------------------------------------
@@ -290,17 +296,17 @@ def ownership_panel(spark, root):
 # Quality and provenance ---------------------------------------------------------------
 
 def _facts(spark, root):
-    return Q.panel_facts(_build(spark, root).stored_tables)
+    return Q.panel_facts(_build(spark, root, materialize=True).stored_tables)
 
 
 def profile_panel(spark, root):
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=True)
     prof = Q.profile_panel(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
     return _written(spark, prof, "data_quality_report")
 
 
 def grade_panel(spark, root):
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=True)
     prof = Q.profile_panel(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
     graded = Q.grade_panel(prof, b.targets, FULL)
     return _written(spark, graded, "graded_report").select(
@@ -317,12 +323,13 @@ def reaches_start(spark, root):
 
 
 def entity_set_diff(spark, root):
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=True)
     return Q.entity_set_diff(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
 
 
 def source_notes(spark, root):
-    return _written(spark, B.source_notes(_build(spark, root).stored_tables, FULL), "source_notes")
+    b = _build(spark, root, materialize=True)
+    return _written(spark, B.source_notes(b.stored_tables, FULL), "source_notes")
 
 
 def build_panel_set(spark, root, window: str = "full"):
