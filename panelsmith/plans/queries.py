@@ -45,9 +45,10 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def _build(spark: SparkSession, root: str, materialize: bool = False) -> B.PanelBuild:
     """A build over the tables under ``root``.
 
-    A job that makes one table reads the observations lazily, so the measure
-    it needs is filtered before the landings are joined; jobs over several
-    tables (``materialize``) store the observations once and read them back.
+    A job that reads one measure reads the observations lazily, so that
+    measure is filtered before the landings are joined; jobs over several
+    measures or tables (``materialize``) store the observations once,
+    partitioned by measure, and read back only what each step needs.
     """
     return B.PanelBuild(spark, root, FULL, materialize=materialize)
 
@@ -114,30 +115,38 @@ def population_panel(spark, root):
     return M.population_panel(_build(spark, root).src)
 
 
-def join_annual(spark, root):
-    b = _build(spark, root)
+def _joined(b: B.PanelBuild) -> DataFrame:
+    """Quarterly income totals with their year's population."""
     return M.quarterly_with_population(b.src, "OTOT", M.population_panel(b.src)).select(
         "state_abbr", F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
         "value", "population",
     )
 
 
-def per_capita(spark, root):
-    return join_annual(spark, root).select(
+def _per_person(b: B.PanelBuild) -> DataFrame:
+    return _joined(b).select(
         "state_abbr", "year", "quarter", A.per_capita("value", "population").alias("per_person")
     )
 
 
+def join_annual(spark, root):
+    return _joined(_build(spark, root, materialize=True))
+
+
+def per_capita(spark, root):
+    return _per_person(_build(spark, root, materialize=True))
+
+
 def overlay_preferred(spark, root):
-    b = _build(spark, root)
-    computed = per_capita(spark, root).withColumnRenamed("per_person", "value")
+    b = _build(spark, root, materialize=True)
+    computed = _per_person(b).withColumnRenamed("per_person", "value")
     published = M.published_income(b.src).select("state_abbr", "year", "quarter", "value")
     both = computed.join(published.select("state_abbr").distinct(), "state_abbr", "left_semi")
     return overlay(both, published, ["state_abbr", "year", "quarter"])
 
 
 def splice_sources(spark, root, cutover: int = 2005):
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=True)
     window = PRESETS["full"].__class__(2001, 2025, True, cutover)
     return M.splice_output(b.src, window).select(
         "state_abbr", F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
@@ -151,14 +160,14 @@ def route_source(spark, root):
 
 def income_per_capita_panel(spark, root):
     """Income per person; writes the table and the per-method counts."""
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=True)
     routes = M.route_source(b.src, FULL)
     _written(spark, M.method_counts(routes), "income-methods")
     return _written(spark, sorted_panel(M.income_per_capita_panel(b.src, FULL, routes)), "income_per_capita")
 
 
 def gdp_per_capita_panel(spark, root):
-    return _written(spark, sorted_panel(_build(spark, root).gdp()), "gdp_per_capita")
+    return _written(spark, sorted_panel(_build(spark, root, materialize=True).gdp()), "gdp_per_capita")
 
 
 # Unemployment -------------------------------------------------------------------
