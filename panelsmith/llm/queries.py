@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.llm import language, quality, toxicity
 from panelsmith.llm.decontamination import find_contamination
 from panelsmith.llm.exact_dedup import exact_duplicates
+from panelsmith.llm.labelled import held_out, labelled_texts
 from panelsmith.llm.near_dedup import near_duplicates
+from panelsmith.llm.personal_data import find_personal_data
 from panelsmith.llm.sharding import shuffled_shards
+from panelsmith.llm.token_counts import count_tokens, read_definition
+from panelsmith.llm.tree_encoding import encode_and_decode
 from panelsmith.sources.tables import read_table
 
 
@@ -42,3 +47,59 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated"
     )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document to token ids and decode them again; digests stand for both."""
+    coded = encode_and_decode(read_table(spark, root, "documents").select("doc_id", "text"), read_definition())
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 2048) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
+    return count_tokens(read_table(spark, root, "documents"), read_definition()).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, disguised forms included."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("plain").cast("binary"), 256).alias("base_sha256"), "spans"
+    )
+
+
+def _judged(scored: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scored.select("doc_id", held_out("doc_id", folds, fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    sample = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", ~held_out("doc_id", 5, 0), toxicity.TRAINING_TEXTS, ["text"])
+    return _judged(toxicity.score_toxicity(docs, toxicity.train(sample)), 5, 0)
+
+
+def quality_machine(spark: SparkSession, root: str, metadata: list[str]) -> quality.Machine | None:
+    """The quality classifier, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return quality.train(labelled_texts(docs, labels, "quality", ~held_out("doc_id", 3, 1), quality.TRAINING_TEXTS, ["text", *metadata]), metadata)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document."""
+    metadata = ["n_chars"]
+    docs = read_table(spark, root, "documents").select("doc_id", "text", *metadata)
+    scored = quality.score_quality(docs, quality_machine(spark, root, metadata), metadata)
+    return _judged(scored.withColumnRenamed("quality_score", "score"), 3, 1)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, root, "documents")
+    found = language.identify(docs, language.train(docs, ~held_out("doc_id", 4, 2)))
+    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")

@@ -67,6 +67,14 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def stems(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes; 0 for words that aren't longer."""
+        down = _power_tables(len(self.sums))[1]
+        ends = np.minimum(self.starts + size, self.ends)
+        stems = mix((self.sums[ends] - self.sums[self.starts]) * down[self.starts] + np.uint64(size))
+        return np.where(ends < self.ends, stems, np.uint64(0))
 
     @property
     def texts(self) -> np.ndarray:
@@ -89,7 +97,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(folded * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), sums)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
