@@ -199,7 +199,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     labels = np.array(seen["label"].to_pylist(), int)
     # Copies of a text share its smallest hashes; one of them speaks for all.
     words = [np.frombuffer(w, np.uint64) for w in seen["words"].to_pylist()]
-    first = list({w[:4].tobytes(): k for k, w in enumerate(words)}.values())
+    first = list({w[:9].tobytes(): k for k, w in enumerate(words)}.values())
     lexicon = Lexicon.of(learned_insults(labels[first], [words[k] for k in first]) if first else {})
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(lexicon, *UNTRAINED)
