@@ -40,10 +40,6 @@ PRESETS = {
     "full": PanelWindow(2001, 2025, backfill=True, name="full"),
 }
 
-# Key and period columns shared by every built table.
-ENTITY_COLUMNS = ("state", "state_abbr")
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """Contract of one built panel table."""
@@ -96,4 +92,3 @@ TABLES = (
     ),
 )
 TABLES_BY_NAME = {t.name: t for t in TABLES}
-TABLES_BY_FILE = {t.output_file: t for t in TABLES}

@@ -15,16 +15,6 @@ def quarter_of_month(month: Column | str) -> Column:
     return F.floor((_col(month) - 1) / 3).cast("int") + 1
 
 
-def month_index(year: Column | str, month: Column | str) -> Column:
-    """Integer month index ``year * 12 + month - 1``; consecutive months differ by 1."""
-    return _col(year) * 12 + _col(month) - 1
-
-
-def quarter_index(year: Column | str, quarter: Column | str) -> Column:
-    """Integer quarter index ``year * 4 + quarter - 1``."""
-    return _col(year) * 4 + _col(quarter) - 1
-
-
 def month_end(year: Column | str, month: Column | str) -> Column:
     """Last day of a month; null unless the month is 1-12."""
     m = _col(month)

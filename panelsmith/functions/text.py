@@ -66,7 +66,7 @@ def strict_date(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~c.startswith("0000"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~c.startswith("0000"),
         c.try_cast("date"),
     )
 

@@ -61,7 +61,3 @@ def annual_to_quarters(annual: DataFrame) -> DataFrame:
     A generator on a fixed four-element array: no join and no shuffle.
     """
     return annual.withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(4))))
-
-
-def quarter_from_month(df: DataFrame, month: str = "month") -> DataFrame:
-    return df.withColumn("quarter", quarter_of_month(month))

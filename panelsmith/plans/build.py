@@ -176,7 +176,7 @@ def source_notes(tables: dict[str, DataFrame], window: PanelWindow) -> DataFrame
     meta = spark.createDataFrame(
         [
             (
-                n, TABLES_BY_NAME[n].value_col, *NOTE_TEXT[n][:3],
+                n, ("monthly_" if n == "monthly_rate" else "") + TABLES_BY_NAME[n].value_col, TABLES_BY_NAME[n].output_file, *NOTE_TEXT[n][:3],
                 "Monthly" if TABLES_BY_NAME[n].frequency == "M" else "Quarterly",
                 NOTE_TEXT[n][3],
                 (f"Annual values fill the years before {window.cutover}." if window.backfill and n in BACKFILLED
@@ -184,20 +184,19 @@ def source_notes(tables: dict[str, DataFrame], window: PanelWindow) -> DataFrame
             )
             for n in names
         ],
-        "file string, variable string, source string, seasonal_adjustment string, units string, "
+        "file string, variable string, output_file string, source string, seasonal_adjustment string, units string, "
         "frequency string, method string, splice string",
     )
     rng = Q.coverage_range(facts, names)
     reach = Q.reaches_start(facts, names, window.start_year)
-    yes_no = F.when(F.col("reaches"), F.lit("yes")).otherwise(F.lit("no"))
     notes = F.concat_ws(
         " ", F.concat(F.col("method"), F.lit(".")),
-        F.format_string("Reaches %d start: %s.", F.lit(window.start_year), yes_no),
+        F.when("reaches", F.lit(f"Covers the window from {window.start_year} on.")).otherwise(F.lit(f"Begins after the window's first period, in {window.start_year}.")),
         F.when(F.col("splice") != "", F.col("splice")),
     )
     return meta.join(rng, "file").join(reach, "file").select(
         "variable", "source", "frequency", "seasonal_adjustment", "units", "date_range",
-        F.col("file").alias("output_file"), notes.alias("notes"),
+        "output_file", notes.alias("notes"),
     )
 
 

@@ -11,6 +11,7 @@ from panelsmith.functions.periods import quarter_end, quarter_from_label
 from panelsmith.operators.annual import annual_to_quarters
 from panelsmith.operators.combine import dedupe_keep_last
 from panelsmith.operators.entities import resolve_names_prefix
+from panelsmith.plans.failures import fail_if_any
 from panelsmith.sources.reports import (
     extract_report_rows, is_page_break, locate_year_column, normalize_labels, scan_report_lines,
 )
@@ -73,11 +74,9 @@ def report_gaps(values: DataFrame, areas: DataFrame, years: list[int]) -> DataFr
     return no_year.unionByName(missing)
 
 
-def require_report_values(values: DataFrame, areas: DataFrame, years: list[int], n: int = 20) -> None:
-    gaps = report_gaps(values, areas, years).orderBy("year", "state_abbr").limit(n).collect()
-    if gaps:
-        shown = ", ".join(f"{g['year']}:{g['state_abbr'] or '<no header>'}" for g in gaps)
-        raise MissingReportDataError(f"report values missing: {shown}")
+def require_report_values(values: DataFrame, areas: DataFrame, years: list[int]) -> None:
+    """Fail if a year's header or a target area's value is missing."""
+    fail_if_any(report_gaps(values, areas, years), "report-gaps", MissingReportDataError, "report values missing")
 
 
 def annual_report_quarters(

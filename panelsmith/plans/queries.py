@@ -81,7 +81,11 @@ def fallback_source(spark, root):
 
 
 def load_entity_series(spark, root, measure: str = "UR"):
-    return _build(spark, root).src.load(measure)
+    """One measure of all target areas; fails if none of them has it."""
+    loaded = _written(spark, _build(spark, root).src.load(measure), f"series-{measure}")
+    if loaded.isEmpty():
+        raise LookupError(f"no target area has a usable series of {measure}")
+    return loaded
 
 
 def missing_series(spark, root):
@@ -177,7 +181,11 @@ def interval_half_width(spark, root):
 
 
 def error_reference(spark, root):
-    return _build(spark, root).reference
+    """Reference rates and margins; target areas without one are listed in a table of their own."""
+    b = _build(spark, root)
+    reference = _written(spark, b.reference, "error-reference")
+    _written(spark, b.targets.join(reference.withColumnRenamed("state_abbr", "code"), "code", "left_anti"), "areas-without-error-reference")
+    return reference
 
 
 def attach_scaled_error(spark, root):
@@ -233,7 +241,9 @@ def scan_workbook_rows(spark, root):
 
 def entity_allow_list(spark, root):
     i = Inputs(spark, root)
-    return W.entity_allow_list(i.sheet_rows, i.areas)
+    allowed = W.entity_allow_list(i.sheet_rows, i.areas)
+    W.require_allow_list(allowed)
+    return allowed
 
 
 def blocks_inline_header(spark, root):
@@ -283,9 +293,16 @@ def resolve_names_prefix(spark, root):
     return resolve_prefix(normalize_labels(spark, root), i.areas)
 
 
-def report_year_values(spark, root):
+def report_year_values(spark, root, strict: bool = False):
+    """One rate per area and release year; what wasn't found is listed, and fails the job if ``strict``."""
     i = Inputs(spark, root)
-    return O.report_year_values(i.report_lines, i.areas)
+    values = _written(spark, O.report_year_values(i.report_lines, i.areas), "report-values")
+    releases = R.scan_report_lines(i.report_lines).select("release_year").distinct().where("release_year is not null")
+    years = sorted(r[0] for r in releases.collect())
+    if strict:
+        O.require_report_values(values, i.areas, years)
+    _written(spark, O.report_gaps(values, i.areas, years), "report-gaps")
+    return values
 
 
 def annual_to_quarters(spark, root, years=tuple(range(2001, 2007))):
@@ -361,7 +378,7 @@ def compare_panel_coverage(spark, root):
 def scan_panel_csv(spark, root):
     lines = Inputs(spark, root).panel_lines
     PF.require_consistent_width(lines)
-    return PF.scan_panel_csv(lines).drop("name")
+    return PF.scan_panel_csv(lines).drop("name", "kept")
 
 
 def standardize_columns(spark, root):
@@ -372,8 +389,13 @@ def clean_strings(spark, root):
     return C.clean_strings(Inputs(spark, root).panel_lines)
 
 
-def coerce_types(spark, root):
-    return C.coerce_types(clean_strings(spark, root)).numbers
+def coerce_types(spark, root, strict: bool = False):
+    """Numbers of the kept lines; period violations are counted per file and column, and fail the job if ``strict``."""
+    coerced = C.coerce_types(clean_strings(spark, root))
+    if strict:
+        C.require_no_violations(coerced)
+    _written(spark, coerced.violations.groupBy("file", "name").count(), "period-violations")
+    return coerced.numbers
 
 
 def iso_dates(spark, root):
@@ -400,7 +422,7 @@ def dedupe_keep_last(spark, root):
 
 def conform_schema(spark, root):
     conformed = C.conform_schema(PF.standardize_columns(Inputs(spark, root).panel_lines))
-    C.require_schema(conformed.where(F.col("kind") != "derived"))
+    C.require_schema(conformed)
     return conformed.select("file", "name", "position", "present")
 
 
@@ -408,11 +430,10 @@ def clean_panel(spark, root):
     """Clean every assembled file, write each table to its own folder, grade
     the written tables, and return the quarterly unemployment table."""
     i = Inputs(spark, root)
-    long_rows = C.clean_panel_files(i.panel_lines, i.areas, FULL, strict=True)
+    long_rows = _written(spark, C.clean_panel_files(i.panel_lines, i.areas, FULL, strict=True), "cleaned-cells")
     out = fresh_dir(spark, "cleaned")
     written = {}
-    for name in long_rows.select("table").distinct().toPandas()["table"]:
-        spec = TABLES_BY_NAME[name]
+    for name, spec in TABLES_BY_NAME.items():
         path = f"{out}/{name}"
         df = C.layout_table(long_rows, spec)
         write_panel_csv(df, path)

@@ -295,7 +295,7 @@ monthly AS (
   SELECT t.name AS state, i.state_abbr, i.year, i.month,
          last_day(make_date(i.year, i.month, 1)) AS date,
          i.unemployment_rate,
-         {_r4('i.unemployment_rate * e.ref_moe / e.ref_rate')} AS margin_of_error
+         {_r4('i.unemployment_rate * (e.ref_moe / e.ref_rate)')} AS margin_of_error
   FROM interp i JOIN targets t ON t.code = i.state_abbr
   LEFT JOIN error_ref e ON e.state_abbr = i.state_abbr)"""
 

@@ -15,29 +15,23 @@ RATE = "UR"
 ON_GAP = ("error", "keep", "drop")
 
 
-def scaled_margin(
-    rate: str, ref_rate: str = "ref_rate", ref_moe: str = "ref_moe", ratio_first: bool = True
-) -> F.Column:
+def scaled_margin(rate: str, ref_rate: str = "ref_rate", ref_moe: str = "ref_moe") -> F.Column:
     """The reference margin scaled to a rate.
 
-    With ``ratio_first`` the ratio is taken first, ``rate * (ref_moe /
-    ref_rate)``; otherwise the product is, ``rate * ref_moe / ref_rate``.
-    The two can differ in the last bit, which matters once rounded.
+    The ratio is taken first: the other order can differ in the last bit,
+    which matters once the margin is rounded.
     """
-    r, m, q = F.col(rate), F.col(ref_moe), F.col(ref_rate)
-    return r * (m / q) if ratio_first else r * m / q
+    return F.col(rate) * (F.col(ref_moe) / F.col(ref_rate))
 
 
-def attach_scaled_error(
-    rates: DataFrame, reference: DataFrame, rate: str, ratio_first: bool = True
-) -> DataFrame:
+def attach_scaled_error(rates: DataFrame, reference: DataFrame, rate: str) -> DataFrame:
     """Left-join the per-entity error reference and add ``margin_of_error``.
 
     The reference has one row per entity, so no rate row is lost or repeated.
     """
     return (
         rates.join(reference.select("state_abbr", "ref_rate", "ref_moe"), "state_abbr", "left")
-        .withColumn("margin_of_error", scaled_margin(rate, ratio_first=ratio_first))
+        .withColumn("margin_of_error", scaled_margin(rate))
         .drop("ref_rate", "ref_moe")
     )
 
@@ -67,9 +61,7 @@ def monthly_rate_panel(
         require_filled(filled, value="unemployment_rate")
     elif on_gap == "drop":
         filled = filled.where(F.col("unemployment_rate").isNotNull())
-    with_moe = attach_scaled_error(
-        filled, reference, "unemployment_rate", ratio_first=False
-    ).withColumn(
+    with_moe = attach_scaled_error(filled, reference, "unemployment_rate").withColumn(
         "margin_of_error", round4("margin_of_error")
     )
     return with_moe.join(entities(src.areas), "state_abbr").select(

@@ -22,7 +22,7 @@ def scan_report_lines(report_lines: DataFrame) -> DataFrame:
         "file",
         F.regexp_extract("file", r"hvs([0-9]{4})", 1).try_cast("int").alias("release_year"),
         "line_no",
-        F.regexp_replace("line", "\r$", "").alias("text"),
+        F.regexp_replace("line", r"\r\z", "").alias("text"),
     )
 
 

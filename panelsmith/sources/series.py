@@ -105,48 +105,12 @@ def scan_series_csv(series_obs: DataFrame, start=None) -> DataFrame:
     )
 
 
-# Above this many measure names, the suffix split joins instead of building
-# one expression.
-MAX_INLINE_MEASURES = 1000
-
-
-def measure_names(measures: DataFrame, limit: int = MAX_INLINE_MEASURES) -> list[str] | None:
-    """The measure names, longest first, if there are at most ``limit``.
-
-    ``measures`` is a small dimension (one row per measure suffix); reading
-    at most ``limit + 1`` names keeps the driver-side read bounded whatever
-    the table holds.  ``None`` means the table is too large to inline.
-    """
-    rows = measures.select("measure").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted((r["measure"] for r in rows if r["measure"]), key=lambda m: (-len(m), m))
-
-
 def split_series_id(series: DataFrame, measures: DataFrame) -> DataFrame:
     """Add ``code`` and ``measure``: the longest measure ending ``series_id``.
 
-    With a bounded measure dimension the split is one projection: a
-    ``CASE`` over the measure names, longest first, so no join or shuffle is
-    added.  A larger dimension is matched by exploding every suffix of each
-    distinct series id and equi-joining on the measure name.  Series with no
-    measure suffix are dropped.
+    Every suffix of each distinct series id is matched with the measure
+    names.  Series with no measure suffix are dropped.
     """
-    names = measure_names(measures)
-    if names is not None:
-        if not names:
-            return series.limit(0).withColumn("measure", F.lit(None).cast("string")).withColumn(
-                "code", F.lit(None).cast("string")
-            )
-        sid = F.col("series_id")
-        measure = F.when(sid.endswith(names[0]), F.lit(names[0]))
-        for m in names[1:]:
-            measure = measure.when(sid.endswith(m), F.lit(m))
-        return (
-            series.withColumn("measure", measure)
-            .where(F.col("measure").isNotNull())
-            .withColumn("code", F.expr("substring(series_id, 1, length(series_id) - length(measure))"))
-        )
     ids = series.select("series_id").distinct()
     suffixes = ids.select(
         "series_id",

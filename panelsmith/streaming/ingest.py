@@ -17,13 +17,12 @@ index, so a newer landing replaces a whole series and an older one arriving
 later changes nothing.  Every write of batch ``k`` goes to folders named by
 ``k`` with overwrite, and a batch reads only versions committed before it,
 so a batch replayed after a failure produces the same result.  Per batch the
-work grows with the batch and the number of series, not with the history.
+rows processed grow with the batch and the number of series; of the history
+only the commit markers are read.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,17 +42,13 @@ SERIES_OBS_SCHEMA = T.StructType(
         T.StructField("landed_at", T.TimestampType()),
     ]
 )
+FILES_PER_BATCH = 200
 INDEX_SCHEMA = "series_id string, landed_at timestamp, file string, code string, measure string"
 ROWS_SCHEMA = (
     "series_id string, code string, measure string, date date, value double, landed_at timestamp, file string"
 )
 
 
-def is_single_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return local.startswith("/") and os.path.isfile(local)
-
-
 class IngestTable:
     """Folders of one streaming-maintained observations table."""
 
@@ -142,20 +137,18 @@ def process_batch(table: IngestTable, measures: DataFrame, batch: DataFrame, bat
 
 def start_ingest_stream(
     spark: SparkSession, source: str, measures: DataFrame, root: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True,
 ):
     """Start the stream over landed Parquet files at ``source``; progress is
     saved under ``root/_checkpoint`` so a restart resumes."""
     table = IngestTable(spark, root)
     reader = spark.readStream.schema(SERIES_OBS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_single_file(source):
-        # A single landed file: watch its folder for that name only.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # As a pattern, the path may name a folder of landed files or one file, in any store.
+    source = source.rstrip("/")
+    if not any(c in source for c in "*?[{"):
+        source = f"{source[:-1]}[{source[-1]}]"
+    stream = reader.parquet(source)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(table, measures, df, bid))
         .option("checkpointLocation", f"{table.root}/_checkpoint")
@@ -166,7 +159,7 @@ def start_ingest_stream(
 
 def run_ingest_stream(
     spark: SparkSession, source: str, measures: DataFrame, root: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Consume everything available at ``source`` and return the table."""
     query, table = start_ingest_stream(spark, source, measures, root, max_files_per_trigger)

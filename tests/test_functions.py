@@ -85,3 +85,13 @@ def test_round4_is_half_even_on_the_scaled_double(spark):
     want = [None if x is None else float(np.rint(x * 1e4) / 1e4) for x in xs]
     assert got == want
     assert got[:5] == [0.0, 0.0001, 0.0002, 4.1333, 0.5938]
+
+
+def test_dates_and_report_lines_end_where_the_text_ends(spark):
+    from panelsmith.functions.text import strict_date
+    from panelsmith.sources.reports import scan_report_lines
+
+    texts = spark.createDataFrame([("2020-01-01",), ("2020-01-01\n",), ("2020-01-01\r",)], "t string")
+    assert [r[0] is not None for r in texts.select(strict_date("t")).collect()] == [True, False, False]
+    lines = spark.createDataFrame([("hvs2001t13_s000.txt", 1, "x\r\r")], "file string, line_no int, line string")
+    assert scan_report_lines(lines).first()["text"] == "x\r"

@@ -120,17 +120,10 @@ def test_fallback_uses_latest_usable_document_only_when_no_file(landed, docs, me
         ("AA01UR", dt.date(2001, 1, 1), 5.0, "csv"), ("AA01UR", dt.date(2001, 2, 1), 5.2, "csv")]
 
 
-def test_split_series_id_without_inline_names(spark, measures):
+def test_split_series_id_takes_the_longest_measure(spark, measures):
     ids = spark.createDataFrame([("KQ1RQGSP",), ("KQ1RGSP",), ("KQ1XX",)], "series_id string")
-    inline = rows(S.split_series_id(ids, measures).select("series_id", "code", "measure"))
-    assert inline == [("KQ1RGSP", "KQ1", "RGSP"), ("KQ1RQGSP", "KQ1", "RQGSP")]
-    limit = S.MAX_INLINE_MEASURES
-    try:
-        S.MAX_INLINE_MEASURES = 1
-        joined = rows(S.split_series_id(ids, measures).select("series_id", "code", "measure"))
-    finally:
-        S.MAX_INLINE_MEASURES = limit
-    assert joined == inline
+    got = rows(S.split_series_id(ids, measures).select("series_id", "code", "measure"))
+    assert got == [("KQ1RGSP", "KQ1", "RGSP"), ("KQ1RQGSP", "KQ1", "RQGSP")]
 
 
 SHEET_SCHEMA = "row_id long, book string, sheet string, row_no int, cells array<struct<s:string,n:double>>"
