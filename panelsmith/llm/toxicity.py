@@ -218,6 +218,8 @@ def train(labelled: DataFrame) -> ToxicityModel:
         slope = 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y
         weights = weights - 0.5 * (x.T @ slope / len(y) + 1e-3 * (weights - UNTRAINED[0]))
         bias -= 0.5 * slope.mean()
+    # An insult or threat aimed at someone counts no less than a bare insult.
+    weights[1:3] = np.maximum(weights[1:3], weights[0])
     return ToxicityModel(lexicon, weights, float(bias))
 
 
