@@ -191,7 +191,7 @@ def source_notes(tables: dict[str, DataFrame], window: PanelWindow) -> DataFrame
     reach = Q.reaches_start(facts, names, window.start_year)
     notes = F.concat_ws(
         " ", F.concat(F.col("method"), F.lit(".")),
-        F.when("reaches", F.lit(f"Covers the window from {window.start_year} on.")).otherwise(F.lit(f"Begins after the window's first period, in {window.start_year}.")),
+        F.when(F.col("reaches"), F.lit(f"Covers the window from {window.start_year} on.")).otherwise(F.lit(f"Begins after the window's first period, in {window.start_year}.")),
         F.when(F.col("splice") != "", F.col("splice")),
     )
     return meta.join(rng, "file").join(reach, "file").select(

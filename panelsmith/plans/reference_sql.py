@@ -682,16 +682,14 @@ grade AS (
               WHEN coalesce(p.min_date > n.first_end, FALSE) THEN 'partial_date_range'
               WHEN p.missing_values > 0 OR p.rows <> n.periods * (SELECT count(*) FROM targets) THEN 'warning'
               ELSE 'ok' END AS status,
-         concat_ws(' ',
-           CASE WHEN p.min_date > n.first_end THEN
-             printf('Earliest date %s is after the first period ending %s.', p.min_date, n.first_end) END,
+         concat_ws('; ',
+           CASE WHEN p.min_date > n.first_end THEN 'starts=' || p.min_date END,
            CASE WHEN p.rows <> n.periods * (SELECT count(*) FROM targets) THEN
-             printf('Row count %d differs from expected %d.', p.rows, n.periods * (SELECT count(*) FROM targets)) END,
-           CASE WHEN p.missing_values > 0 THEN printf('%d null values.', p.missing_values) END,
-           CASE WHEN p.missing_states <> '' THEN 'Missing entities: ' || p.missing_states || '.' END,
-           CASE WHEN p.extra_states <> '' THEN 'Extra entities: ' || p.extra_states || '.' END,
-           CASE WHEN p.duplicate_state_date_rows > 0 THEN
-             printf('%d duplicate entity-date rows.', p.duplicate_state_date_rows) END) AS notes
+             'rows=' || p.rows || '/' || n.periods * (SELECT count(*) FROM targets) END,
+           CASE WHEN p.missing_values > 0 THEN 'nulls=' || p.missing_values END,
+           CASE WHEN p.missing_states <> '' THEN 'absent=' || p.missing_states END,
+           CASE WHEN p.extra_states <> '' THEN 'unexpected=' || p.extra_states END,
+           CASE WHEN p.duplicate_state_date_rows > 0 THEN 'repeated=' || p.duplicate_state_date_rows END) AS notes
   FROM profile p JOIN tnames n USING (file))"""
 
 BOUNDS = """
