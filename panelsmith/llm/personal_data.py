@@ -66,12 +66,14 @@ _LOOK_ALIKE = dict(zip(
     "аеорсухіјѕԁԛԝһАВЕКМНОРСТУХІЈЅαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
     "aeopcyxijsdqwhABEKMHOPCTYXIJSaopvikABEZHIKMNOPTYX",
 )) | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {"。": ".", "∙": ".", "•": "."}
-_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine oh".split(), "01234567890"))
+# Only these very letters: their other case may look like no Latin letter, as with "В" and "Μ".
+_LOOK = "(?-i:[" + "".join(map(re.escape, _LOOK_ALIKE)) + "])"
 
-_DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine|oh)"
+_DIGIT_WORDS = ("zero|oh", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+_DIGIT_WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
 _OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _RULES = (
-    ("look", "[" + "".join(map(re.escape, _LOOK_ALIKE)) + "]"),
+    ("look", _LOOK),
     ("at", f"{_OPEN}(?:at|@){_CLOSE}"),
     ("dot", rf"{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}"),
     # Bare words count only in the frame of an address: name at host dot domain.
@@ -83,10 +85,11 @@ _RULES = (
 _TRANSDUCER = re.compile("|".join(f"(?P<{name}>{rule})" for name, rule in _RULES), re.IGNORECASE)
 # No rule applies without one of these; most texts have none and are done.
 _TRIGGER = re.compile(
-    "[" + "".join(map(re.escape, _LOOK_ALIKE)) + "]|[\\[({<][ \\t]*(?:at|@|dot|punkt|point|punto|\\.)[ \\t]*[\\])}>]"
+    _LOOK + "|[\\[({<][ \\t]*(?:at|@|dot|punkt|point|punto|\\.)[ \\t]*[\\])}>]"
     rf"|[ \t]dot[ \t]|\b{_DIGIT_WORD}[ \t,-]+{_DIGIT_WORD}[ \t,-]", re.IGNORECASE,
 )
-_DIGIT = re.compile(f"{_DIGIT_WORD}|[0-9]", re.IGNORECASE)
+# A group for each digit's words, in order; figures are in none.
+_DIGIT = re.compile("|".join(f"({words})" for words in _DIGIT_WORDS) + "|[0-9]", re.IGNORECASE)
 
 
 @dataclass
@@ -119,7 +122,7 @@ def normalise(text: str, start: int = 0, end: int | None = None) -> Rewritten:
         copy(m.start())
         if m.lastgroup == "digits":
             for d in _DIGIT.finditer(m[0]):
-                put(_DIGIT_WORDS.get(d[0].lower(), d[0]), m.start() + d.start(), m.start() + d.end())
+                put(str(d.lastindex - 1) if d.lastindex else d[0], m.start() + d.start(), m.start() + d.end())
         else:
             put(_LOOK_ALIKE[m[0]] if m.lastgroup == "look" else "@" if m.lastgroup in ("at", "spoken") else ".", *m.span())
         at = m.end()
