@@ -157,7 +157,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     ``plain`` lists what the fixed patterns find, as ``kind:start:end`` in code
     points with an exclusive end; the counts are theirs.  ``spans`` also has the
-    disguised ones that overlap no plain span of their kind.  Null counts as empty; texts without a find have empty lists.
+    disguised ones that no plain span of their kind covers completely; such a
+    span may overlap a plain one that is only a part of it.  Null counts as empty; texts without a find have empty lists.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
             for text in batch.column(1):
                 text = text.as_py() or ""
                 base = plain_spans(text)
-                more = [s for s in dict.fromkeys(disguised_spans(text)) if not any(s[0] == b[0] and s[1] < b[2] and b[1] < s[2] for b in base)]
+                more = [s for s in dict.fromkeys(disguised_spans(text)) if not any(s[0] == b[0] and b[1] <= s[1] and s[2] <= b[2] for b in base)]
                 for k in KINDS:
                     counts[k].append(sum(b[0] == k for b in base))
                 plain.append(_listed(base))
