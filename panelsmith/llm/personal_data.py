@@ -71,6 +71,8 @@ _LOOK = "(?-i:[" + "".join(map(re.escape, _LOOK_ALIKE)) + "])"
 
 _DIGIT_WORDS = ("zero|oh", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT_WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
+# Long enough runs of spelled digits; shorter ones are ordinary prose.
+_DIGITS = rf"\b{_DIGIT_WORD}(?:[ \t,-]+(?:{_DIGIT_WORD}|[0-9]))+\b"
 _OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _RULES = (
     ("look", _LOOK),
@@ -79,14 +81,13 @@ _RULES = (
     # Bare words count only in the frame of an address: name at host dot domain.
     ("spoken", r"(?<=[a-z0-9])[ \t]+at[ \t]+(?=[a-z0-9-]+(?:[ \t]+dot[ \t]+|\.)[a-z0-9-])(?=[a-z0-9.-]+[ \t]+dot[ \t])"),
     ("spoken_dot", r"(?<=[a-z0-9])[ \t]+dot[ \t]+(?=[a-z])"),
-    # Long enough runs of spelled digits; shorter ones are ordinary prose.
-    ("digits", rf"\b{_DIGIT_WORD}(?:[ \t,-]+(?:{_DIGIT_WORD}|[0-9]))+\b"),
+    ("digits", _DIGITS),
 )
 _TRANSDUCER = re.compile("|".join(f"(?P<{name}>{rule})" for name, rule in _RULES), re.IGNORECASE)
 # No rule applies without one of these; most texts have none and are done.
 _TRIGGER = re.compile(
     _LOOK + "|[\\[({<][ \\t]*(?:at|@|dot|punkt|point|punto|\\.)[ \\t]*[\\])}>]"
-    rf"|[ \t]dot[ \t]|\b{_DIGIT_WORD}[ \t,-]+{_DIGIT_WORD}[ \t,-]", re.IGNORECASE,
+    rf"|[ \t]dot[ \t]|{_DIGITS}", re.IGNORECASE,
 )
 # A group for each digit's words, in order; figures are in none.
 _DIGIT = re.compile("|".join(f"({words})" for words in _DIGIT_WORDS) + "|[0-9]", re.IGNORECASE)
