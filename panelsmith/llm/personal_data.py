@@ -80,7 +80,7 @@ _RULES = (
     ("dot", rf"{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}"),
     # Bare words count only in the frame of an address: name at host dot domain.
     ("spoken", r"(?<=[a-z0-9])[ \t]+at[ \t]+(?=[a-z0-9-]+(?:[ \t]+dot[ \t]+|\.)[a-z0-9-])(?=[a-z0-9.-]+[ \t]+dot[ \t])"),
-    ("spoken_dot", r"(?<=[a-z0-9])[ \t]+dot[ \t]+(?=[a-z])"),
+    ("spoken_dot", r"(?<=[a-z0-9])[ \t]+dot[ \t]+(?=[a-z0-9])"),
     ("digits", _DIGITS),
 )
 _TRANSDUCER = re.compile("|".join(f"(?P<{name}>{rule})" for name, rule in _RULES), re.IGNORECASE)
