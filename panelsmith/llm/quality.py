@@ -22,6 +22,7 @@ WORD_BUCKETS = 1 << 13
 BINS = 12
 FACTORS = 8
 TRAINING_TEXTS = 6000
+METADATA = ["n_chars"]  # columns of the documents that are read beside their text
 
 _UPPER, _DIGIT, _SPACE, _LINE, _SYMBOL, _BEYOND = range(6)
 _KIND = np.full(256, 6, np.uint8)

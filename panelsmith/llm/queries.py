@@ -92,7 +92,7 @@ def quality_machine(spark: SparkSession, root: str, metadata: list[str]) -> qual
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document."""
-    metadata = ["n_chars"]
+    metadata = quality.METADATA
     docs = read_table(spark, root, "documents").select("doc_id", "text", *metadata)
     scored = quality.score_quality(docs, quality_machine(spark, root, metadata), metadata)
     return _judged(scored.withColumnRenamed("quality_score", "score"), 3, 1)
