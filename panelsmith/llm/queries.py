@@ -9,9 +9,13 @@ from panelsmith.llm import language, quality, toxicity
 from panelsmith.llm.decontamination import find_contamination
 from panelsmith.llm.exact_dedup import exact_duplicates
 from panelsmith.llm.labelled import held_out, labelled_texts
+from panelsmith.llm.mixing import mix_sources, shuffled_queues, sized_documents, source_targets
 from panelsmith.llm.near_dedup import near_duplicates
 from panelsmith.llm.personal_data import find_personal_data
+from panelsmith.llm.phrases import best_phrases, phrase_counts, scored_phrases, suffix_leaves
 from panelsmith.llm.sharding import shuffled_shards
+from panelsmith.llm.storage import stored
+from panelsmith.llm.token_alignment import align_tokens, read_tokenizers, with_link_counts
 from panelsmith.llm.token_counts import count_tokens, read_definition
 from panelsmith.llm.tree_encoding import encode_and_decode
 from panelsmith.sources.tables import read_table
@@ -103,3 +107,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = language.identify(docs, language.train(docs, ~held_out("doc_id", 4, 2)))
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources to target weights takes, repeats counted."""
+    sized = sized_documents(read_table(spark, root, "documents"))
+    targets = stored(source_targets(sized), "source-targets")
+    queues = shuffled_queues(sized)
+    mix = mix_sources(queues, targets)
+    parts = queues.select("source", "turn", "doc_id", "size", F.lit(0).cast("long").alias("taken")).union(
+        mix.select("source", "turn", "doc_id", "size", F.col("size").alias("taken"))
+    )
+    taken = parts.groupBy("source", "turn", "doc_id", "size").agg(F.sum("taken").alias("taken"))
+    of = targets.select(F.col("source").alias("of"), "source_size", "target")
+    return taken.join(of, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, root, "documents"), read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    written = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", digest, "links", "block"), "aligned-tokens")
+    return with_link_counts(written)
+
+
+def collocations(spark: SparkSession, root: str, most: int = 2000) -> DataFrame:
+    """The ``most`` telling phrases of two or three words in every language of the documents."""
+    leaves = stored(suffix_leaves(read_table(spark, root, "documents")), "suffix-leaves")
+    words = leaves.groupBy("lang").agg(F.sum("n").alias("n"))
+    found = best_phrases(scored_phrases(phrase_counts(leaves)), most)
+    return found.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
