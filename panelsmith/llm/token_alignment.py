@@ -12,6 +12,7 @@ the different pairs of a block, and each block gets back the counts of its own p
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from panelsmith.llm.bpe import _byte_letters
 from panelsmith.llm.storage import stored
 
+#: How a byte-level tokenizer splits a text into words before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = b"<|endoftext|>"
 STEP_CHARACTERS = 1 << 20
 BLOCK_LINKS = 4_000_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups string, links binary, block long"
@@ -87,20 +91,21 @@ def _numerals(ids: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.n
 class Tokenizers:
     """Both tokenizers as functions from texts to token ids, and the bytes of every id."""
 
-    encode_a: Callable[[list[str]], list[list[int]]]
+    encode_a: Callable[[str], np.ndarray]
     encode_b: Callable[[list[str]], list[list[int]]]
     bytes_a: list[bytes]
     bytes_b: list[bytes]
 
-    def tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Token ids of a space and each text; none for an empty text and one whose tokens don't spell it."""
-        spaced = [" " + t for t in texts]
-        a, b = self.encode_a(spaced), self.encode_b(texts)
-        for k, text in enumerate(spaced):
-            whole = text.encode()
-            if len(text) == 1 or b"".join(map(self.bytes_a.__getitem__, a[k])) != whole or b"".join(map(self.bytes_b.__getitem__, b[k])) != whole:
-                a[k], b[k] = [], []
-        return a, b
+        one, other = [], []
+        for text, b in zip(texts, self.encode_b(texts)):
+            spaced = " " + text
+            a, whole = self.encode_a(spaced), spaced.encode()
+            spelt = text != "" and all(b"".join(map(known.__getitem__, ids)) == whole for known, ids in ((self.bytes_a, a.tolist()), (self.bytes_b, b)))
+            one.append(a if spelt else a[:0])
+            other.append(np.array(b if spelt else [], np.int64))
+        return one, other
 
 
 @lru_cache(maxsize=2)
@@ -109,24 +114,24 @@ def load_tokenizers(byte_level: str, pieces: bytes) -> Tokenizers:
 
     Special tokens written in a text are plain text to both.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already.
+    import tiktoken
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    one, other = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-    one.encode_special_tokens = True
-    byte_of = {letter: bytes([k]) for k, letter in enumerate(_byte_letters())}
-    bytes_a = [b""] * one.get_vocab_size()
-    for token, k in one.get_vocab().items():
-        bytes_a[k] = b"".join(byte_of.get(c, c.encode()) for c in token)
+
+    vocab, byte_of = json.loads(byte_level)["model"]["vocab"], {letter: k for k, letter in enumerate(_byte_letters())}
+    ranks = {bytes(map(byte_of.__getitem__, token)): k for token, k in vocab.items() if byte_of.keys() >= set(token)}
+    # A merge makes the token of its own rank, so this encoder gives the definition's tokens, several times as fast as one that runs its merges.
+    one = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={t: k for t, k in ranks.items() if t != END_OF_TEXT}, special_tokens={})
+    other = SentencePieceProcessor(model_proto=pieces)
+    if max(len(vocab), other.get_piece_size()) > 1 << 16:
+        raise ValueError("links hold ids of up to 16 bits")
+    bytes_a = [b""] * (max(vocab.values()) + 1)
+    for token, k in ranks.items():
+        bytes_a[k] = token
     bytes_b = [
         bytes([int(piece[3:5], 16)]) if other.is_byte(k) else piece.replace("▁", " ").encode()
         for k, piece in enumerate(map(other.id_to_piece, range(other.get_piece_size())))
     ]
-    return Tokenizers(
-        lambda texts: [e.ids for e in one.encode_batch_fast(texts, add_special_tokens=False)],
-        lambda texts: other.encode(texts, num_threads=1), bytes_a, bytes_b,
-    )
+    return Tokenizers(lambda text: one.encode_to_numpy(text, disallowed_special=()), lambda texts: other.encode(texts, num_threads=1), bytes_a, bytes_b)
 
 
 def read_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
@@ -140,7 +145,7 @@ def align_texts(both: Tokenizers, texts: list[str]) -> dict[str, list]:
     """Columns of ``ALIGNED``, without ``doc_id`` and ``block``, for a list of texts."""
     tokens = both.tokens(texts)
     firsts = [np.cumsum([0, *map(len, own)]) for own in tokens]
-    a, b = (np.fromiter((k for own in side for k in own), np.int64, first[-1]) for side, first in zip(tokens, firsts))
+    a, b = (np.concatenate([np.empty(0, np.int64), *side]).astype(np.int64) for side in tokens)
     one, other = (incidence(np.array(list(map(len, known)))[ids]) for known, ids in ((both.bytes_a, a), (both.bytes_b, b)))
     # All texts lie end to end: a text's last tokens end together, so no link reaches into the next.
     left, right, _ = one.times(other.transposed())
@@ -162,7 +167,7 @@ def align_texts(both: Tokenizers, texts: list[str]) -> dict[str, list]:
     text, stops = _numerals(ids, separators)
     cuts = np.concatenate([[0], stops])[begins]
     groups = text.tobytes().decode("ascii")
-    pairs = (a[left] << 32 | b[right]).astype(np.int64)
+    pairs = (a[left] << 16 | b[right]).astype("<u4")
     at = np.searchsorted(left, firsts[0])
     return {
         "n_a": np.diff(firsts[0]), "n_b": np.diff(firsts[1]),
@@ -175,8 +180,8 @@ def align_tokens(docs: DataFrame, definitions: tuple[str, bytes], id_column: str
     """Every document's tokens aligned: columns ``ALIGNED``, one row for each row of ``docs``.
 
     ``groups`` lists the ids of each group, ``1,2|3;4|5,6``; ``links`` holds the linked
-    ids of overlapping tokens in reading order, as packed 64-bit numbers with the first id in the upper half; ``n_group_links`` counts
-    the pairs of tokens in a common group.  A null or empty text has no tokens, nor has one that
+    ids of overlapping tokens in reading order, as packed 32-bit numbers with the first id in the upper half; ``n_group_links``
+    counts the pairs of tokens in a common group.  A null or empty text has no tokens, nor has one that
     a tokenizer doesn't spell back.  ``block`` numbers documents tallied together; write the result once before using it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definitions)
@@ -209,9 +214,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = batch.column(0).to_numpy()
         for block in np.unique(blocks):
-            held = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1).filter(pa.array(blocks == block))]
+            held = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1).filter(pa.array(blocks == block))]
             pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(counts)], names=["block", "pair", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs, pa.int64()), pa.array(counts)], names=["block", "pair", "links"])
 
 
 def _look_up(aligned: pa.Table, known: pa.Table) -> pa.Table:
@@ -220,7 +225,7 @@ def _look_up(aligned: pa.Table, known: pa.Table) -> pa.Table:
     pairs, counts, best = (known[c].to_numpy()[order] for c in ("pair", "count", "best"))
     sums = []
     for packed in aligned["links"]:
-        at = np.searchsorted(pairs, np.frombuffer(packed.as_buffer(), np.int64))
+        at = np.searchsorted(pairs, np.frombuffer(packed.as_buffer(), "<u4"))
         sums.append((int(best[at].sum()), int(counts[at].sum())) if len(at) else (0, 0))
     kept = aligned.drop_columns(["links", "block"])
     return kept.append_column("n_best", pa.array([x for x, _ in sums], pa.int64())).append_column("count_sum", pa.array([x for _, x in sums], pa.int64()))
@@ -234,7 +239,7 @@ def link_counts(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tallied = stored(aligned.select("block", "links").where("n_links > 0").mapInArrow(_tally, "block long, pair long, links long"), "block-pairs")
     counts = stored(tallied.groupBy("pair").agg(F.sum("links").alias("count")), "pair-counts")
-    second = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("second")
+    second = F.col("pair").bitwiseAND(F.lit((1 << 16) - 1)).alias("second")
     highest = counts.groupBy(second).agg(F.max("count").alias("highest"))
     judged = stored(counts.withColumn("second", second).join(highest, "second").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best")), "judged-pairs")
     return judged, tallied.select("block", "pair").join(judged, "pair")
