@@ -30,7 +30,9 @@ ABSORBED_PERCENT = 50
 #: Leaves of one group.  A leaf takes some 100 bytes while its tree is built.
 GROUP_LEAVES = 500_000
 SHARES = 64
-PARTS = 4 << 20
+PART_BYTES = 4 << 20
+FRAGMENTS = "lang string, prefix string, tails string, counts binary, leaves long, n long"
+FRAGMENT_NAMES = [column.split()[0] for column in FRAGMENTS.split(", ")]
 
 _SPACE, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -58,9 +60,18 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return words, np.cumsum(breaks)[starts]
 
 
-def _suffixes(words: pa.Array, piece: np.ndarray, depth: int) -> tuple[list[pa.Array], np.ndarray]:
-    """The distinct suffixes of all pieces, cut to ``depth`` words (columns, null beyond a piece's end), and their counts."""
-    coded = words.dictionary_encode()
+def _fragments(lang: pa.Array, prefix: pa.Array, tails: pa.Array, counts: np.ndarray, same: np.ndarray) -> pa.RecordBatch:
+    """Leaves packed by prefix: ``same`` tells where leaves of another prefix begin, and ``lang`` and ``prefix`` are theirs."""
+    offsets = np.append(same, len(counts)).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(same), [None, pa.py_buffer(offsets * np.int32(4)), pa.py_buffer(counts.astype("<i4"))])
+    totals = np.add.reduceat(counts, same) if len(same) else counts
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), tails), "\n")
+    return pa.RecordBatch.from_arrays([lang, prefix, joined, packed, pa.array(np.diff(offsets).astype(np.int64)), pa.array(totals.astype(np.int64))], names=FRAGMENT_NAMES)
+
+
+def _suffixes(lang: str, words: pa.Array, piece: np.ndarray, depth: int) -> pa.RecordBatch:
+    """Fragments of the distinct suffixes of all pieces, cut to ``depth`` words, by their first words."""
+    coded = words.cast(pa.binary()).cast(pa.string()).dictionary_encode()
     ids, kinds = coded.indices.to_numpy().astype(np.int64) + 1, len(coded.dictionary) + 1
     columns, keys, span = [ids], ids, kinds
     for k in range(1, depth):
@@ -72,79 +83,109 @@ def _suffixes(words: pa.Array, piece: np.ndarray, depth: int) -> tuple[list[pa.A
             span = int(keys.max(initial=0)) + 1
         keys, span = keys * kinds + later, span * kinds
     _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-    return [coded.dictionary.take(pa.array(c[at] - 1, mask=c[at] == 0)) for c in columns], counts
+    text = [coded.dictionary.take(pa.array(c[at] - 1, mask=c[at] == 0)) for c in columns[1:]]
+    first = ids[at]
+    same = np.flatnonzero(np.diff(first, prepend=0))
+    tails = pc.ascii_rtrim(pc.binary_join_element_wise(*text, " ", null_handling="replace"), " ")
+    return _fragments(pa.array([lang] * len(same), pa.string()), coded.dictionary.take(pa.array(first[same] - 1)), tails, counts, same)
 
 
-def _leaves(depth: int):
-    def list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def suffix_fragments(docs: DataFrame, depth: int = MOST_WORDS, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """Suffixes of the texts' pieces, cut to ``depth`` words, with their counts in a part of the corpus: columns ``FRAGMENTS``.
+
+    Those with the same first word share a row: ``tails`` has a line for each with the words after ``prefix``, and
+    ``counts`` their numbers, packed as 32-bit integers; ``leaves`` is the number of lines and ``n`` the sum of the counts.
+    Texts are cut into pieces at ``.,;:!?`` and line ends, and pieces into words at spaces and tabs.
+    A null language is ``und``; a null or empty text has no words.
+    """
+    def list_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique():
                 data, offsets = packed_texts(batch.column(1).filter(pc.equal(langs, lang)))
-                for _, _, part, starts in chunks(data, offsets, PARTS):
-                    columns, counts = _suffixes(*_words(part, starts), depth)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()] * len(counts), pa.string()), *(c.cast(pa.large_string()).cast(pa.string()) for c in columns), pa.array(counts, pa.int64())],
-                        names=["lang", *(f"w{k}" for k in range(depth)), "n"],
-                    )
-    return list_leaves
+                for _, _, part, starts in chunks(data, offsets, PART_BYTES):
+                    yield _suffixes(lang.as_py(), *_words(part, starts), depth)
+
+    rows = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(list_fragments, FRAGMENTS)
 
 
-def suffix_leaves(docs: DataFrame, depth: int = MOST_WORDS, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """``lang, w0, w1, ..., n``: suffixes of the texts' pieces, cut to ``depth`` words, and their counts in a part of the corpus.
+def _lines(rows: pa.RecordBatch | pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tails of all fragments, their counts, and the row that each belongs to."""
+    tails = pc.split_pattern(rows["tails"], "\n")
+    tails = tails.combine_chunks() if isinstance(tails, pa.ChunkedArray) else tails
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i4").astype(np.int64)
+    return tails.flatten(), counts, pc.list_parent_indices(tails).to_numpy()
 
-    Texts are cut into pieces at ``.,;:!?`` and line ends, and pieces into words at spaces and tabs.
-    A null language is ``und``; a null or empty text has no words.
-    """
-    rows = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(_leaves(depth), ", ".join(["lang string", *(f"w{k} string" for k in range(depth)), "n long"]))
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments whose prefixes are one word longer; suffixes that end with the prefix are left out."""
+    for batch in batches:
+        lines, counts, row = _lines(batch)
+        further = pc.not_equal(lines, "").to_numpy(zero_copy_only=False)
+        lines, counts, row = lines.filter(pa.array(further)), counts[further], row[further]
+        cut = pc.extract_regex(lines, r"^(?P<word>[^ ]+) ?(?P<rest>(?s:.*))$")
+        word, rest = cut.field("word"), cut.field("rest")
+        codes = word.dictionary_encode().indices.to_numpy()
+        # The lines of a fragment are sorted, so those with the same next word follow each other.
+        same = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(codes, prepend=-1) != 0))
+        of = pa.array(row[same])
+        prefix = pc.binary_join_element_wise(batch["prefix"].take(of), word.take(pa.array(same)), " ")
+        yield _fragments(batch["lang"].take(of), prefix, rest, counts, same)
 
 
 def _grow(depth: int, least: int):
-    """Counts of the nodes that lie whole in a group, from its leaves."""
-    def grow(leaves: pa.Table) -> pa.Table:
-        levels = [leaves[c].combine_chunks().dictionary_encode() for c in ("lang", *(f"w{k}" for k in range(depth)))]
-        codes = [np.where(c.indices.is_null(), -1, c.indices.fill_null(0)).astype(np.int64) for c in levels]
-        order = np.lexsort(codes[::-1])
-        codes, n, split = [c[order] for c in codes], leaves["n"].to_numpy()[order], leaves["split"].to_numpy()[order]
-        new, found = np.diff(codes[0], prepend=-2) != 0, []
-        for k in range(1, depth + 1):
-            new = new | (np.diff(codes[k], prepend=-2) != 0)
+    """Counts of all nodes from a group's prefixes down."""
+    def grow(rows: pa.Table) -> pa.Table:
+        lines, counts, row = _lines(rows)
+        roots = pc.binary_join_element_wise(rows["lang"], rows["prefix"], "\n").combine_chunks().dictionary_encode()
+        tails = lines.dictionary_encode()
+        words = pc.split_pattern(tails.dictionary, " ")
+        length = np.where(pc.equal(tails.dictionary, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(words).to_numpy())
+        starts = [pc.binary_join(pc.list_slice(words, 0, k), " ").dictionary_encode() for k in range(1, depth)]
+        tail = tails.indices.to_numpy()
+        levels = [roots.indices.to_numpy()[row], *(s.indices.to_numpy()[tail] for s in starts)]
+        order = np.lexsort(levels[::-1])
+        levels, counts, length = [x[order] for x in levels], counts[order], length[tail[order]]
+        new, found = np.zeros(len(order), bool), []
+        for k, level in enumerate(levels):
+            new = new | (np.diff(level, prepend=-1) != 0)
             at = np.flatnonzero(new)
-            totals = np.add.reduceat(n, at)
-            kept = at[(totals >= least) & (codes[k][at] >= 0) & (split[at] < k)]
-            text = [levels[j].dictionary.take(pa.array(codes[j][kept])) for j in range(k + 1)]
-            words = pc.binary_join_element_wise(*text[1:], " ") if k > 1 else text[1]
-            found.append(pa.table({"lang": text[0], "phrase": words, "words": np.full(len(kept), k, np.int32), "count": totals[np.searchsorted(at, kept)]}))
+            totals = np.add.reduceat(counts, at)
+            often = (totals >= least) & (length[at] >= k)
+            kept = at[often]
+            phrase = roots.dictionary.take(pa.array(levels[0][kept]))
+            if k:
+                phrase = pc.binary_join_element_wise(phrase, starts[k - 1].dictionary.take(pa.array(level[kept])), " ")
+            named = pc.extract_regex(phrase, r"^(?P<lang>[^\n]*)\n(?P<phrase>(?s:.*))$")
+            found.append(pa.table({"lang": named.field("lang"), "phrase": named.field("phrase"), "words": pc.add(pc.count_substring(phrase, " "), pa.scalar(1, pa.int32())), "count": totals[often]}))
         return pa.concat_tables(found)
     return grow
 
 
-def phrase_counts(leaves: DataFrame, depth: int = MOST_WORDS, least: int = LEAST_COUNT, budget: int = GROUP_LEAVES) -> DataFrame:
+def phrase_counts(fragments: DataFrame, depth: int = MOST_WORDS, least: int = LEAST_COUNT, budget: int = GROUP_LEAVES) -> DataFrame:
     """``lang, phrase, words, count`` of all phrases of up to ``depth`` words that occur at least ``least`` times.
 
-    ``leaves`` are written :func:`suffix_leaves`.
+    ``fragments`` are written :func:`suffix_fragments`.
     """
-    columns = ["lang", *(f"w{k}" for k in range(depth))]
-    total, routed, known = leaves.count(), leaves.withColumn("split", F.lit(0)), []
-    for k in range(1, depth):
+    total = fragments.agg(F.sum("leaves")).first()[0] or 0
+    ready, known = None, None
+    for words in range(1, depth):
         # At most total / budget prefixes exceed the budget.
-        prefix = columns[: k + 1]
-        large = stored(
-            routed.where((F.col("split") == k - 1) & F.col(columns[k]).isNotNull()).groupBy(*prefix)
-            .agg(F.count("*").alias("leaves"), F.sum("n").alias("count")).where(F.col("leaves") > budget),
-            "large-prefixes",
-        )
-        known.append(large.where(F.col("count") >= least).select("lang", F.concat_ws(" ", *prefix[1:]).alias("phrase"), F.lit(k).alias("words"), "count"))
-        routed = routed.join(large.select(*prefix, F.lit(k).alias("longer")), prefix, "left").withColumn("split", F.coalesce("longer", "split")).drop("longer")
-    # A leaf goes by the words of its subtree's prefix: one word more than the last prefix that was too large.
-    prefix = F.xxhash64("lang", *[F.when(F.col("split") >= k, F.col(f"w{k}")) for k in range(depth)])
-    groups = max(1, -(-total // budget))
-    grouped = routed.withColumn("tree_group", F.pmod(prefix, F.lit(groups)))
-    counts = grouped.groupBy("tree_group").applyInArrow(_grow(depth, least), "lang string, phrase string, words int, count long")
-    for nodes in known:
-        counts = counts.union(nodes)
-    return stored(counts, "phrase-counts")
+        sizes = fragments.groupBy("lang", "prefix").agg(F.sum("leaves").alias("leaves"), F.sum("n").alias("count"))
+        large = stored(sizes.where(F.col("leaves") > budget), "large-prefixes")
+        if large.isEmpty():
+            break
+        nodes = large.where(F.col("count") >= least).select("lang", F.col("prefix").alias("phrase"), F.lit(words).alias("words"), "count")
+        known = nodes if known is None else known.union(nodes)
+        small = fragments.join(large, ["lang", "prefix"], "left_anti")
+        ready = small if ready is None else ready.union(small)
+        fragments = stored(fragments.join(large.select("lang", "prefix"), ["lang", "prefix"], "left_semi").select(*FRAGMENT_NAMES).mapInArrow(_extend, FRAGMENTS), "longer-prefixes")
+    ready = fragments if ready is None else ready.union(fragments)
+    group = F.pmod(F.xxhash64("lang", "prefix"), F.lit(max(1, -(-total // budget))))
+    trees = ready.select(group.alias("tree_group"), "lang", "prefix", "tails", "counts").groupBy("tree_group")
+    counts = trees.applyInArrow(_grow(depth, least), "lang string, phrase string, words int, count long")
+    return stored(counts if known is None else counts.union(known), "phrase-counts")
 
 
 def scored_phrases(counts: DataFrame, absorbed: int = ABSORBED_PERCENT) -> DataFrame:

@@ -12,7 +12,7 @@ from panelsmith.llm.labelled import held_out, labelled_texts
 from panelsmith.llm.mixing import mix_sources, shuffled_queues, sized_documents, source_targets
 from panelsmith.llm.near_dedup import near_duplicates
 from panelsmith.llm.personal_data import find_personal_data
-from panelsmith.llm.phrases import best_phrases, phrase_counts, scored_phrases, suffix_leaves
+from panelsmith.llm.phrases import best_phrases, phrase_counts, scored_phrases, suffix_fragments
 from panelsmith.llm.sharding import shuffled_shards
 from panelsmith.llm.storage import stored
 from panelsmith.llm.token_alignment import align_tokens, read_tokenizers, with_link_counts
@@ -133,7 +133,7 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def collocations(spark: SparkSession, root: str, most: int = 2000) -> DataFrame:
     """The ``most`` telling phrases of two or three words in every language of the documents."""
-    leaves = stored(suffix_leaves(read_table(spark, root, "documents")), "suffix-leaves")
-    words = leaves.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = best_phrases(scored_phrases(phrase_counts(leaves)), most)
+    fragments = stored(suffix_fragments(read_table(spark, root, "documents")), "suffix-fragments")
+    words = fragments.groupBy("lang").agg(F.sum("n").alias("n"))
+    found = best_phrases(scored_phrases(phrase_counts(fragments)), most)
     return found.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from panelsmith.llm import phrases, queries
 from panelsmith.llm.mixing import mix_sources, shuffled_queues, sized_documents, source_targets
@@ -76,6 +77,15 @@ def plain_alignment(texts):
     return [(a, b, g, len(x), sum(counts[y] == highest[y[1]] for y in x), sum(counts[y] for y in x), digest) for a, b, g, x, digest in docs]
 
 
+def test_byte_level_tokens_equal_the_definition_for_every_character():
+    definition, pieces = read_tokenizers()
+    library, own = Tokenizer.from_str(definition), load_tokenizers(definition, pieces)
+    library.encode_special_tokens = True
+    texts = [f" a{c}b 1{c}2 !{c}? {c}" for c in map(chr, range(0x110000)) if not "\ud800" <= c < "\ue000"]
+    for text in [*texts, *filter(None, ODD)]:
+        assert own.encode_a(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_alignment(folder, spark):
     texts = [t if t is None else t[:3000] for t in ODD]
     root = folder([(k // 2 if k > 12 else k, t, None, None) for k, t in enumerate(texts)])
@@ -154,7 +164,7 @@ def plain_phrases(rows, most):
 def test_phrases(folder, spark, monkeypatch, budget):
     """Small budgets make the trees of frequent words, then those of frequent pairs, spread over several groups."""
     monkeypatch.setattr(phrases.phrase_counts, "__defaults__", (3, 10, budget))
-    monkeypatch.setattr(phrases, "PARTS", 2000)
+    monkeypatch.setattr(phrases, "PART_BYTES", 2000)
     rows = [(k, prose(k % 40, 90) + " the end of the line", ("en", "de", None)[k % 3], None) for k in range(90)] + [(k, t, None, None) for k, t in enumerate(ODD)]
     found = queries.collocations(spark, folder(rows), 25).collect()
     assert sorted(map(tuple, found)) == plain_phrases([(r[2], r[1]) for r in rows], 25)
