@@ -36,4 +36,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, trains: Colum
     """
     known = labels.where(trains & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     picked = known.where(_below("doc_id", most / max(known.count(), 1)))
-    return stored(docs.join(F.broadcast(picked), "doc_id").select("label", *columns), "labelled-texts")
+    return stored(docs.select("doc_id", *columns).join(F.broadcast(picked), "doc_id").select("label", *columns), "labelled-texts")

@@ -73,7 +73,8 @@ _DIGIT_WORDS = ("zero|oh", "one", "two", "three", "four", "five", "six", "seven"
 _DIGIT_WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
 # Long enough runs of spelled digits; shorter ones are ordinary prose.
 _DIGITS = rf"\b{_DIGIT_WORD}(?:[ \t,-]+(?:{_DIGIT_WORD}|[0-9]))+\b"
-_OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
+# Spaces before a bracket belong to it, but are tried from the first one only: a long run of them costs one pass.
+_OPEN, _CLOSE = r"(?:(?<![ \t])[ \t]+)?[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _RULES = (
     ("look", _LOOK),
     ("at", f"{_OPEN}(?:at|@){_CLOSE}"),
