@@ -9,7 +9,9 @@ from dataclasses import dataclass, field
 class PanelWindow:
     """The window and splicing options of one panel build.
 
-    ``start_year``..``end_year`` bound every table.  With ``backfill`` on,
+    ``start_year``..``end_year`` bound every table; in the last year, quarterly
+    tables end with ``last_quarter`` and monthly ones with ``last_month``, so a
+    window can end inside an unfinished year.  With ``backfill`` on,
     quarterly sources are cut to ``cutover`` and later, and annual sources
     fill the years before it.
     """
@@ -19,18 +21,22 @@ class PanelWindow:
     backfill: bool = True
     cutover: int = 2005
     name: str = "full"
+    last_quarter: int = 4
+    last_month: int = 12
 
     def __post_init__(self) -> None:
         if self.start_year > self.end_year:
             raise ValueError("start_year must not be after end_year")
+        if not (1 <= self.last_quarter <= 4 and 1 <= self.last_month <= 12):
+            raise ValueError("the last year needs a quarter of 1 to 4 and a month of 1 to 12")
 
     @property
     def quarters(self) -> int:
-        return (self.end_year - self.start_year + 1) * 4
+        return (self.end_year - self.start_year) * 4 + self.last_quarter
 
     @property
     def months(self) -> int:
-        return (self.end_year - self.start_year + 1) * 12
+        return (self.end_year - self.start_year) * 12 + self.last_month
 
 
 # The three windows a build is usually run for.

@@ -10,10 +10,12 @@ from panelsmith.functions.periods import year_month_label
 
 def complete_grid(
     entities: DataFrame, obs: DataFrame, start_year: int, end_year: int,
-    key: str = "state_abbr", value: str = "value", out: str | None = None,
+    key: str = "state_abbr", value: str = "value", out: str | None = None, last_month: int = 12,
 ) -> DataFrame:
     """Cross every entity with every month of the window; absent cells null.
 
+    The window ends with ``last_month`` of ``end_year``.
+
     ``entities`` has ``key``; ``obs`` has ``key``, ``date`` and ``value``.
     Observations outside the window are not used.  A month with several
     observations takes the latest date.  The grid is a generator per entity
@@ -22,11 +24,12 @@ def complete_grid(
     """
     if start_year > end_year:
         raise ValueError("start_year must not be after end_year")
-    lo, hi = start_year * 12, end_year * 12 + 11
+    lo, hi = start_year * 12, end_year * 12 + last_month - 1
     grid = entities.select(key, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("p"))
     cells = (
         obs.where(F.year("date").between(start_year, end_year))
         .withColumn("p", F.year("date") * 12 + F.month("date") - 1)
+        .where(F.col("p") <= hi)
         .groupBy(key, "p")
         .agg(F.max_by(value, "date").alias(out or value))
     )

@@ -119,7 +119,7 @@ class PanelBuild:
         return U.monthly_rate_panel(self.src, self.reference, self.window, on_gap)
 
     def quarterly(self, monthly: DataFrame | None = None) -> DataFrame:
-        return U.quarterly_rate_panel(self.monthly() if monthly is None else monthly)
+        return in_window(U.quarterly_rate_panel(self.monthly() if monthly is None else monthly), self.window)
 
     def ownership(self) -> DataFrame:
         i = self.inputs

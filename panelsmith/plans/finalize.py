@@ -11,8 +11,12 @@ from panelsmith.operators.combine import dedupe_keep_last
 
 
 def in_window(df: DataFrame, window: PanelWindow) -> DataFrame:
-    """Rows whose ``year`` lies in the window (plain comparisons push down)."""
-    return df.where(F.col("year").between(window.start_year, window.end_year))
+    """Rows whose ``year``, and ``quarter`` or ``month``, lie in the window (plain comparisons push down)."""
+    inside = F.col("year").between(window.start_year, window.end_year)
+    for period, last, whole in (("quarter", window.last_quarter, 4), ("month", window.last_month, 12)):
+        if last < whole and period in df.columns:
+            inside &= (F.col("year") < window.end_year) | (F.col(period) <= last)
+    return df.where(inside)
 
 
 def stamp_period_end(df: DataFrame, frequency: str) -> DataFrame:

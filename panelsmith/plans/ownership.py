@@ -12,6 +12,7 @@ from panelsmith.operators.annual import annual_to_quarters
 from panelsmith.operators.combine import dedupe_keep_last
 from panelsmith.operators.entities import resolve_names_prefix
 from panelsmith.plans.failures import fail_if_any
+from panelsmith.plans.finalize import in_window
 from panelsmith.sources.reports import (
     extract_report_rows, is_page_break, locate_year_column, normalize_labels, scan_report_lines,
 )
@@ -132,7 +133,7 @@ def ownership_panel(
     rows = (
         parts.join(allowed.select("state_abbr"), "state_abbr", "left_semi")
         .join(names, "state_abbr")
-        .where(F.col("year").between(window.start_year, window.end_year))
+        .transform(in_window, window)
     )
     rows = dedupe_keep_last(rows, ["state_abbr", "year", "quarter"], ["_rank"])
     return rows.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.config import PRESETS, TABLES_BY_NAME
+from panelsmith.config import PRESETS, TABLES_BY_NAME, PanelWindow
 from panelsmith.operators import annual as A
 from panelsmith.operators import grid as G
 from panelsmith.operators import quality as Q
@@ -21,12 +21,15 @@ from panelsmith.operators.entities import resolve_names_prefix as resolve_prefix
 from panelsmith.plans import build as B
 from panelsmith.plans import cleanup as C
 from panelsmith.plans import measures as M
+from panelsmith.plans import merged as J
 from panelsmith.plans import ownership as O
 from panelsmith.plans import unemployment as U
 from panelsmith.plans.finalize import finalize_panel as finalize, sorted_panel
+from panelsmith.plans.rejects import panel_rejects as rejects
 from panelsmith.session import fresh_dir
 from panelsmith.sources import panel_files as PF
 from panelsmith.sources import reports as R
+from panelsmith.sources import revisions as V
 from panelsmith.sources import series as S
 from panelsmith.sources import sheets as W
 from panelsmith.sources.sinks import read_panel_csv, write_panel_csv, write_parquet
@@ -72,6 +75,11 @@ def ingest_series_files(spark, root):
     return _written(spark, S.ingest_series_files(i.series_obs, i.measures), "observations")
 
 
+def revision_log(spark, root):
+    """Every revision of a published value, in a table of its own."""
+    return _written(spark, V.revision_log(Inputs(spark, root).series_obs), "revisions")
+
+
 def scan_series_json(spark, root):
     return S.scan_series_json(Inputs(spark, root).series_docs)
 
@@ -363,6 +371,31 @@ def build_panel_set(spark, root, window: str = "full"):
     return B.build_panel_set(spark, root, out, PRESETS[window]).summary
 
 
+def open_year_panel_set(spark, root, end_year: int = 2025, last_quarter: int = 3, last_month: int = 9):
+    """Build, write and grade the five tables for a window from 2001 to a quarter and month of an unfinished year."""
+    window = PanelWindow(2001, end_year, name="open-year", last_quarter=last_quarter, last_month=last_month)
+    b = B.PanelBuild(spark, root, window)
+    profile = Q.profile_panel(Q.panel_facts(b.stored_tables), b.targets, B.TABLE_NAMES)
+    return _written(spark, Q.grade_panel(profile, b.targets, window), "open-year-report").select(
+        "file", "rows", "expected_rows", "max_date", "missing_values", "status"
+    )
+
+
+def analysis_panel(spark, root):
+    """All quarterly measures side by side, one row per area and quarter, ready for panel regressions."""
+    b = _build(spark, root, materialize=True)
+    panel = J.analysis_panel(M.entities(b.inputs.areas), FULL, b.gdp(), b.income(), b.quarterly(), b.ownership())
+    return _written(spark, sorted_panel(panel), "analysis-panel")
+
+
+def region_panel(spark, root):
+    """Output and income per person and the unemployment rate per region and quarter."""
+    b = _build(spark, root, materialize=True)
+    areas = b.targets.select(F.col("code").alias("state_abbr"), "region")
+    panel = J.region_panel(areas, FULL, M.population_panel(b.src), b.gdp(), b.income(), b.quarterly())
+    return _written(spark, panel.orderBy("region", "year", "quarter"), "region-panel")
+
+
 def compare_panel_coverage(spark, root):
     out = fresh_dir(spark, "panel-coverage")
     parts = []
@@ -444,6 +477,14 @@ def clean_panel(spark, root):
     return written["quarterly_rate"]
 
 
+def panel_rejects(spark, root):
+    """Lines that cleaning doesn't deliver, written as they came, and their number per file and reason."""
+    i = Inputs(spark, root)
+    rejected = _written(spark, rejects(i.panel_lines, i.areas, FULL), "rejected-lines")
+    _written(spark, rejected.groupBy("file", "reason").count(), "reject-counts")
+    return rejected.select("file", "line_no", "reason")
+
+
 def write_panel_csv_roundtrip(spark, root):
     """Write the monthly panel as headed CSV and read it back unchanged."""
     df = sorted_panel(_build(spark, root).monthly("keep"))

@@ -40,7 +40,7 @@ def rate_grid(src: SeriesSet, window: PanelWindow) -> DataFrame:
     """Every target entity x month of the window, with the observed rate."""
     return complete_grid(
         entities(src.areas).select("state_abbr"), src.load(RATE),
-        window.start_year, window.end_year, out="unemployment_rate",
+        window.start_year, window.end_year, out="unemployment_rate", last_month=window.last_month,
     )
 
 
