@@ -1,14 +1,13 @@
 """Build the five panel tables, their notes and quality reports.
 
 A build reads the input tables once per plan, composes every table lazily,
-and acts only at the sinks.  Outputs of one run go to their own folder
-``<out>/runs/<run id>``; a pointer written last names the complete run, so
-a stopped run never leaves a partial set and a rerun replaces the set.
+and acts only at the sinks.  The outputs of a window are published as a whole
+once all are written, so a stopped run never leaves a partial set, and a rerun
+replaces what it left.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +21,10 @@ from panelsmith.plans import unemployment as U
 from panelsmith.plans.finalize import in_window, sorted_panel
 from panelsmith.plans.ownership import ownership_panel
 from panelsmith.session import fresh_dir
-from panelsmith.sources.series import fallback_source, missing_series, target_areas
+from panelsmith.sources.published import PublishedFolder
+from panelsmith.sources.series import (
+    chosen_sources, fallback_source, latest_arrivals, missing_series, target_areas,
+)
 from panelsmith.sources.sheets import error_reference
 from panelsmith.sources.sinks import read_panel_csv, write_panel_csv
 from panelsmith.sources.tables import Inputs
@@ -65,6 +67,14 @@ NOTE_TEXT = {
 BACKFILLED = ("gdp_per_capita", "ownership")
 
 
+def stored_observations(observations: DataFrame) -> DataFrame:
+    """Observations written to the work folder by measure and read back."""
+    spark = observations.sparkSession
+    path = fresh_dir(spark, "observations")
+    observations.write.partitionBy("measure").parquet(path)
+    return spark.read.schema(observations.schema).parquet(path).select(*observations.columns)
+
+
 @dataclass
 class PanelBuild:
     """Lazy plans of one panel build over the input tables under ``root``."""
@@ -88,14 +98,12 @@ class PanelBuild:
         the measure they need (partition pruning) and carry a short lineage.
         """
         i = self.inputs
-        obs = fallback_source(i.series_obs, i.series_docs, i.measures)
-        if not self.materialize:
-            return obs
-        path = fresh_dir(self.spark, "observations")
-        obs.write.mode("overwrite").partitionBy("measure").parquet(path)
-        return self.spark.read.parquet(path).select(
-            "series_id", "code", "measure", "date", "value", "source"
-        )
+        # One small row a series, stored first: the landed rows are then read
+        # twice in all, to choose the landings and to take their values.
+        path = fresh_dir(self.spark, "series-sources")
+        chosen_sources(latest_arrivals(i.series_obs, i.series_docs), i.measures).write.parquet(path)
+        obs = fallback_source(i.series_obs, i.series_docs, i.measures, chosen=self.spark.read.parquet(path))
+        return stored_observations(obs) if self.materialize else obs
 
     @cached_property
     def src(self) -> M.SeriesSet:
@@ -224,9 +232,12 @@ class BuildOutput:
 
 def build_panel_set(spark: SparkSession, root: str, out: str, window: PanelWindow) -> BuildOutput:
     """Write the five tables, notes, raw report, missing series, the cleaned
-    layer and its report; return ``file, rows, status`` per table."""
+    layer and its report; return ``file, rows, status`` per table.
+
+    The set lies in ``<out>/<window name>``, a :class:`PublishedFolder`."""
     b = PanelBuild(spark, root, window)
-    run_dir = f"{out.rstrip('/')}/runs/{window.name}-{uuid.uuid4().hex[:12]}"
+    folder = PublishedFolder(spark, f"{out.rstrip('/')}/{window.name}")
+    run_dir = folder.unused()
     monthly = b.monthly()
     path = f"{run_dir}/raw/monthly_rate"
     write_panel_csv(sorted_panel(monthly), path)
@@ -258,14 +269,6 @@ def build_panel_set(spark: SparkSession, root: str, out: str, window: PanelWindo
     graded = Q.grade_panel(Q.profile_panel(facts_of(cleaned), targets, TABLE_NAMES), targets, window)
     report_path = f"{run_dir}/cleaned/data_quality_report"
     write_panel_csv(graded, report_path)
-    # The pointer is written last: until it exists, the run is not current.
-    spark.createDataFrame([(run_dir,)], "run_dir string").write.mode("overwrite").csv(
-        f"{out.rstrip('/')}/current/{window.name}"
-    )
+    folder.publish()
     report = spark.read.schema(graded.schema).options(header="true", emptyValue="").csv(report_path)
     return BuildOutput(run_dir, report.select("file", "rows", "status"))
-
-
-def current_run(spark: SparkSession, out: str, window_name: str) -> str:
-    """The folder of the last complete run of a window."""
-    return spark.read.schema("run_dir string").csv(f"{out.rstrip('/')}/current/{window_name}").first()[0]

@@ -9,6 +9,8 @@ result has a short lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +20,25 @@ from panelsmith.operators import grid as G
 from panelsmith.operators import quality as Q
 from panelsmith.operators.combine import overlay_preferred as overlay
 from panelsmith.operators.entities import resolve_names_prefix as resolve_prefix
+from panelsmith.operators.spells import recession_spells as spells
 from panelsmith.plans import build as B
 from panelsmith.plans import cleanup as C
 from panelsmith.plans import measures as M
 from panelsmith.plans import merged as J
 from panelsmith.plans import ownership as O
+from panelsmith.plans import preflight as P
+from panelsmith.plans import refresh as N
 from panelsmith.plans import unemployment as U
 from panelsmith.plans.finalize import finalize_panel as finalize, sorted_panel
+from panelsmith.plans.reconcile import reconcile_sources as reconcile
 from panelsmith.plans.rejects import panel_rejects as rejects
-from panelsmith.session import fresh_dir
+from panelsmith.session import fresh_dir, work_root
 from panelsmith.sources import panel_files as PF
 from panelsmith.sources import reports as R
 from panelsmith.sources import revisions as V
 from panelsmith.sources import series as S
 from panelsmith.sources import sheets as W
+from panelsmith.sources.published import PublishedFolder
 from panelsmith.sources.sinks import read_panel_csv, write_panel_csv, write_parquet
 from panelsmith.sources.tables import Inputs
 
@@ -366,9 +373,44 @@ def source_notes(spark, root):
     return _written(spark, B.source_notes(b.stored_tables, FULL), "source_notes")
 
 
-def build_panel_set(spark, root, window: str = "full"):
-    out = fresh_dir(spark, "panel-set")
-    return B.build_panel_set(spark, root, out, PRESETS[window]).summary
+def build_panel_set(spark, root, window: str = "full", out: str | None = None):
+    """Publish the panel set of a window in ``out``; a rerun there replaces it."""
+    return B.build_panel_set(spark, root, out or f"{work_root(spark)}/panel-set", PRESETS[window]).summary
+
+
+def build_preflight(spark, root, strict: bool = False):
+    """What each source fails to give, written whole; errors fail the job if ``strict``."""
+    b = _build(spark, root)
+    i = b.inputs
+    reports = O.report_year_values(i.report_lines, i.areas, list(P.REPORT_YEARS))
+    gaps = _written(spark, P.source_gaps(b.targets, i.measures, b.observations, reports, b.reference), "source-gaps")
+    if strict:
+        P.require_sources(gaps)
+    return gaps
+
+
+def refresh_panel_set(spark, root, cutoff: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), out: str | None = None):
+    """Publish the series-based tables as of ``cutoff``, refresh them with what landed later, and count the changes."""
+    i = Inputs(spark, root)
+    store = PublishedFolder(spark, out or fresh_dir(spark, "series-tables"))
+    N.store_series_tables(i, store, FULL, cutoff)
+    return _written(spark, N.refresh_series_tables(i, store, FULL, cutoff), "table-changes")
+
+
+def reconcile_sources(spark, root):
+    """How far the sources that a panel splices agree where they overlap."""
+    b = _build(spark, root, materialize=True)
+    i = b.inputs
+    years = range(FULL.start_year, FULL.end_year + 1)
+    found = reconcile(
+        b.src, O.report_year_values(i.report_lines, i.areas, list(years)), W.tidy_workbook(i.sheet_rows, i.areas), b.targets, years[0], years[-1]
+    )
+    return _written(spark, found, "reconciled-sources")
+
+
+def recession_spells(spark, root):
+    """When unemployment in each area stood well above its low of the past year."""
+    return _written(spark, spells(_build(spark, root).monthly()), "recession-spells")
 
 
 def open_year_panel_set(spark, root, end_year: int = 2025, last_quarter: int = 3, last_month: int = 9):

@@ -49,8 +49,9 @@ def typed_rows(series_obs: DataFrame) -> DataFrame:
     )
 
 
-def landing_summary(series_obs: DataFrame) -> DataFrame:
-    """One row per landing: its series, row count and usability.
+def landing_summary(series_obs: DataFrame, start=None) -> DataFrame:
+    """One row per landing: its series, row count, number of rows dated from
+    ``start`` on (``kept_rows``) and usability.
 
     A landing is unusable if any row has a third field (``wrong_width``, a
     blank field counts) or no row has a valid date (``no_rows``).  The file
@@ -62,13 +63,14 @@ def landing_summary(series_obs: DataFrame) -> DataFrame:
     return (
         series_obs.select(
             "file", "landed_at", "series_id", "extra_text",
-            strict_date("date_text").isNotNull().alias("_valid"),
+            strict_date("date_text").alias("_date"),
         )
         .groupBy(*LANDING, "series_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("extra_text").alias("_wide"),
-            F.count_if("_valid").alias("_dated"),
+            F.count("_date").alias("_dated"),
+            F.count_if(F.col("_date") >= _start(start)).alias("kept_rows"),
         )
         .withColumn(
             "reason",
@@ -108,18 +110,19 @@ def scan_series_csv(series_obs: DataFrame, start=None) -> DataFrame:
 def split_series_id(series: DataFrame, measures: DataFrame) -> DataFrame:
     """Add ``code`` and ``measure``: the longest measure ending ``series_id``.
 
-    Every suffix of each distinct series id is matched with the measure
-    names.  Series with no measure suffix are dropped.
+    ``measures`` is a fixed dimension of a handful of rows, so its names come
+    in as one array (a scalar subquery) and no join is needed.  Series with no
+    measure suffix are dropped.
     """
-    ids = series.select("series_id").distinct()
-    suffixes = ids.select(
-        "series_id",
-        F.explode(F.sequence(F.lit(1), F.length("series_id"))).alias("_n"),
-    ).withColumn("measure", F.expr("substring(series_id, -_n, _n)"))
-    matched = suffixes.join(measures.select("measure").distinct(), "measure")
-    best = matched.groupBy("series_id").agg(F.max_by("measure", "_n").alias("measure"))
-    best = best.withColumn("code", F.expr("substring(series_id, 1, length(series_id) - length(measure))"))
-    return series.join(best, "series_id")
+    names = measures.where(F.length("measure") > 0).select(F.collect_set("measure")).scalar()
+    series_id = F.col("series_id")
+    endings = F.filter("_measures", lambda m: series_id.endswith(m))
+    longest = F.array_max(F.transform(endings, lambda m: F.struct(F.length(m).alias("size"), m.alias("name"))))
+    return (
+        series.withColumn("_measures", names).withColumn("measure", longest["name"])
+        .where(F.col("measure").isNotNull()).drop("_measures")
+        .withColumn("code", F.expr("substring(series_id, 1, length(series_id) - length(measure))"))
+    )
 
 
 def current_landings(series_obs: DataFrame) -> DataFrame:
@@ -139,7 +142,11 @@ def ingest_series_files(series_obs: DataFrame, measures: DataFrame, start=None)
     A repeated date within the landing keeps the higher ``row_no``.  Older
     landings contribute nothing, even for dates the current one lacks.
     """
-    chosen = split_series_id(current_landings(series_obs), measures)
+    return landed_values(series_obs, split_series_id(current_landings(series_obs), measures), start)
+
+
+def landed_values(series_obs: DataFrame, chosen: DataFrame, start=None) -> DataFrame:
+    """Observations of the landings in ``chosen``, one landing a series."""
     rows = typed_rows(series_obs).where(
         F.col("date").isNotNull() & (F.col("date") >= _start(start))
     ).select("file", "landed_at", "row_no", "date", "value")
@@ -175,33 +182,63 @@ def scan_series_json(series_docs: DataFrame, start=None) -> DataFrame:
     )
 
 
+def latest_arrivals(series_obs: DataFrame, series_docs: DataFrame, start=None) -> DataFrame:
+    """Per series, its latest usable landing and its latest usable document.
+
+    Either is null where there is none.  A document is usable if it holds a
+    valid date from ``start`` on.  The table has one small row a series, so it
+    can be kept and brought up to date with :func:`newest_arrivals`.
+    """
+    landings = landing_summary(series_obs, start).where(F.col("reason").isNull()).select(
+        "series_id", F.struct("landed_at", "file", "kept_rows").alias("landing")
+    )
+    dates = F.from_json("body", DOCUMENT_SCHEMA)["observations"]
+    documents = series_docs.where(F.exists(dates, lambda o: strict_date(o["date"]) >= _start(start))).select(
+        "series_id", F.struct("landed_at", "doc_id").alias("document")
+    )
+    return newest_arrivals(landings.unionByName(documents, allowMissingColumns=True))
+
+
+def newest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One row per series of several tables of arrivals: the newest of each kind
+    (ties to the greater file or document id)."""
+    return arrivals.groupBy("series_id").agg(F.max("landing").alias("landing"), F.max("document").alias("document"))
+
+
+def chosen_sources(arrivals: DataFrame, measures: DataFrame) -> DataFrame:
+    """What each series is taken from: its landing if that gives a row, else its document."""
+    from_file = F.coalesce(F.col("landing.kept_rows") > 0, F.lit(False))
+    return split_series_id(arrivals, measures).select(
+        "series_id", "code", "measure",
+        F.when(from_file, F.lit("csv")).when(F.col("document").isNotNull(), F.lit("json")).alias("source"),
+        F.when(from_file, F.col("landing.landed_at")).alias("landed_at"),
+        F.when(from_file, F.col("landing.file")).alias("file"),
+        F.when(~from_file, F.col("document.doc_id")).alias("doc_id"),
+    ).where(F.col("source").isNotNull())
+
+
 def fallback_source(
-    series_obs: DataFrame, series_docs: DataFrame, measures: DataFrame, start=None
+    series_obs: DataFrame, series_docs: DataFrame, measures: DataFrame, start=None, chosen: DataFrame | None = None,
 ) -> DataFrame:
     """Each series whole from its file landing if usable, else from its latest
-    usable JSON document; file and document are never mixed."""
-    csv = ingest_series_files(series_obs, measures, start).select(
-        "series_id", "code", "measure", "date", "value", F.lit("csv").alias("source")
-    )
-    docs = scan_series_json(series_docs, start)
-    doc_meta = series_docs.select("doc_id", "landed_at")
-    latest_doc = (
-        docs.select("doc_id", "series_id").distinct()
-        .join(doc_meta, "doc_id")
-        .groupBy("series_id")
-        .agg(F.max(F.struct("landed_at", "doc_id")).alias("_d"))
-        .select("series_id", F.col("_d.doc_id").alias("doc_id"))
-        .join(csv.select("series_id").distinct(), "series_id", "left_anti")
-    )
+    usable JSON document; file and document are never mixed.
+
+    ``chosen`` is the result of :func:`chosen_sources`; given as a stored table,
+    the landed rows are read once here instead of once more for each use of it.
+    """
+    if chosen is None:
+        chosen = chosen_sources(latest_arrivals(series_obs, series_docs, start), measures)
+    columns = ["series_id", "code", "measure", "date", "value"]
+    files = chosen.where(F.col("source") == "csv").select("series_id", "code", "measure", "landed_at", "file")
+    documents = chosen.where(F.col("source") == "json").select("series_id", "code", "measure", "doc_id")
     json_rows = (
-        docs.join(latest_doc, ["series_id", "doc_id"], "left_semi")
-        .groupBy("series_id", "date")
+        scan_series_json(series_docs, start).join(documents, ["series_id", "doc_id"])
+        .groupBy("series_id", "code", "measure", "date")
         .agg(F.max_by("value", "position").alias("value"))
     )
-    json_rows = split_series_id(json_rows, measures).select(
-        "series_id", "code", "measure", "date", "value", F.lit("json").alias("source")
+    return landed_values(series_obs, files, start).select(*columns, F.lit("csv").alias("source")).unionByName(
+        json_rows.select(*columns, F.lit("json").alias("source"))
     )
-    return csv.unionByName(json_rows)
 
 
 def target_areas(areas: DataFrame) -> DataFrame:
