@@ -7,12 +7,12 @@ classifiers least, so that a few wrong bits do no harm.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ LONGEST_GRAM = 4
 TRAINING_TEXTS = 3000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _LETTERS = np.full(256, 32, np.uint32)
 for _low, _high in ((0x61, 0x7B), (0x80, 0x100)):
     _LETTERS[_low:_high] = np.arange(_low, _high)

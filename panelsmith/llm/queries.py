@@ -106,7 +106,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, root, "documents")
     found = language.identify(docs, language.train(docs, ~held_out("doc_id", 4, 2)))
-    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
