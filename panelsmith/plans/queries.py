@@ -389,7 +389,7 @@ def build_preflight(spark, root, strict: bool = False):
     return gaps
 
 
-def refresh_panel_set(spark, root, cutoff: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), out: str | None = None):
+def refresh_panel_set(spark, root, cutoff: dt.datetime = dt.datetime(2026, 1, 1), out: str | None = None):
     """Publish the series-based tables as of ``cutoff``, refresh them with what landed later, and count the changes."""
     i = Inputs(spark, root)
     store = PublishedFolder(spark, out or fresh_dir(spark, "series-tables"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.config import TABLES_BY_NAME, PanelWindow
@@ -27,6 +27,11 @@ SERIES_TABLES = ("gdp_per_capita", "income_per_capita", "monthly_rate", "quarter
 ARRIVALS = "arrivals"
 
 
+def written_time(cutoff: dt.datetime) -> Column:
+    """The cutoff as it would be written in ``landed_at``, whatever the session's time zone."""
+    return F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def write_series_tables(
     inputs: Inputs, areas: DataFrame, chosen: DataFrame, window: PanelWindow, path: str, kept: dict[str, DataFrame] | None = None,
 ) -> None:
@@ -50,7 +55,7 @@ def write_series_tables(
 def store_series_tables(inputs: Inputs, store: PublishedFolder, window: PanelWindow, cutoff: dt.datetime) -> None:
     """Publish the tables as of ``cutoff``: built from what had landed by then."""
     path = store.unused()
-    landed = F.col("landed_at") <= F.lit(cutoff)
+    landed = F.col("landed_at") <= written_time(cutoff)
     S.latest_arrivals(inputs.series_obs.where(landed), inputs.series_docs.where(landed)).write.mode("overwrite").parquet(f"{path}/{ARRIVALS}")
     chosen = S.chosen_sources(inputs.spark.read.parquet(f"{path}/{ARRIVALS}"), inputs.measures)
     write_series_tables(inputs, inputs.areas, chosen, window, path)
@@ -69,7 +74,7 @@ def refresh_series_tables(inputs: Inputs, store: PublishedFolder, window: PanelW
     """Publish the tables with everything that landed after ``cutoff``, the time of the stored state, and return
     what :func:`table_changes` finds.  The tables equal those of a build from all landings."""
     spark, old, new = inputs.spark, store.current(), store.unused()
-    later = F.col("landed_at") > F.lit(cutoff)
+    later = F.col("landed_at") > written_time(cutoff)
     arrivals = spark.read.parquet(f"{old}/{ARRIVALS}")
     S.newest_arrivals(
         arrivals.unionByName(S.latest_arrivals(inputs.series_obs.where(later), inputs.series_docs.where(later)))
