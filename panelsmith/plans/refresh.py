@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelsmith.config import TABLES_BY_NAME, PanelWindow
 from panelsmith.plans import measures as M
 from panelsmith.plans import unemployment as U
-from panelsmith.plans.build import stored_observations
+from panelsmith.plans.build import stored_series
 from panelsmith.plans.finalize import in_window
 from panelsmith.sources import series as S
 from panelsmith.sources.published import PublishedFolder
@@ -38,8 +38,8 @@ def write_series_tables(
     """Build the series-based tables of ``areas`` from the ``chosen`` sources and write them under ``path``,
     together with the ``kept`` rows of other areas."""
     spark = inputs.spark
-    observations = stored_observations(S.fallback_source(inputs.series_obs, inputs.series_docs, inputs.measures, chosen=chosen))
-    src = M.SeriesSet(observations, areas)
+    series = stored_series(S.fallback_series(inputs.series_obs, inputs.series_docs, inputs.measures, chosen=chosen))
+    src = M.SeriesSet(series, areas)
 
     def write(name: str, rows: DataFrame) -> None:
         whole = rows if kept is None else rows.unionByName(kept[name])

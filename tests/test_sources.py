@@ -107,6 +107,20 @@ def test_ingest_takes_each_series_whole_from_its_latest_usable_landing(landed, m
     ]
 
 
+def test_series_are_packed_whatever_the_order_of_their_lines(spark, measures):
+    lines = [
+        (f"run=1/{sid}.csv", sid, n, f"2001-{month:02d}-01", str(10 * n + k), None, T1)
+        for n, month in ((2, 1), (3, 2), (4, 2), (5, 3)) for k, sid in enumerate(("AA01UR", "BB02UR"))
+    ]
+    obs = _obs(spark, lines[::-1]).repartition(3)
+    packed = S.landed_series(obs, S.split_series_id(S.current_landings(obs), measures))
+    # One row a series; February is repeated, and its later line counts.
+    assert {r["series_id"]: [(p["date"].month, p["value"]) for p in r["points"]] for r in packed.collect()} == {
+        "AA01UR": [(1, 20.0), (2, 40.0), (3, 50.0)], "BB02UR": [(1, 21.0), (2, 41.0), (3, 51.0)],
+    }
+    assert packed.count() == 2
+
+
 def test_scan_series_json(docs):
     got = rows(S.scan_series_json(docs).where(F.col("doc_id") == 2))
     assert got == [(2, "CC03POP", 0, dt.date(2001, 1, 1), 11.0), (2, "CC03POP", 1, dt.date(2001, 1, 1), 12.0)]
