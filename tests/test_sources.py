@@ -121,6 +121,16 @@ def test_series_are_packed_whatever_the_order_of_their_lines(spark, measures):
     assert packed.count() == 2
 
 
+def test_series_summary_combines_rows_without_sorting_them(spark):
+    obs = spark.createDataFrame(
+        [("A1UR", dt.date(2001, 2, 1), None, "csv"), ("A1UR", dt.date(2001, 1, 1), 2.0, "csv")], "series_id string, date date, value double, source string"
+    )
+    summary = S.series_summary(obs)
+    assert rows(summary) == [("A1UR", "csv", 2, 1, "2001-01", "2001-02")]
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in [line for line in plan.splitlines() if "Aggregate" in line][-1]
+
+
 def test_scan_series_json(docs):
     got = rows(S.scan_series_json(docs).where(F.col("doc_id") == 2))
     assert got == [(2, "CC03POP", 0, dt.date(2001, 1, 1), 11.0), (2, "CC03POP", 1, dt.date(2001, 1, 1), 12.0)]
