@@ -41,6 +41,19 @@ def test_complete_grid_covers_every_entity_and_month(spark):
     assert known == [("A", 2001, 2, 2.0)]
 
 
+def test_complete_grid_joins_entities_not_cells(spark):
+    ents = spark.createDataFrame([("A",), ("B",)], "state_abbr string")
+    obs = spark.createDataFrame(
+        [("A", dt.date(2001, 1, 1), 1.0), ("A", dt.date(2001, 12, 9), 2.0), ("A", dt.date(2001, 12, 1), 3.0)],
+        "state_abbr string, date date, value double",
+    )
+    g = G.complete_grid(ents, obs, 2001, 2001)
+    assert rows(g.where(F.col("value").isNotNull())) == [("A", 2001, 1, 1.0), ("A", 2001, 12, 2.0)]
+    assert rows(g.groupBy("state_abbr").agg(F.count_distinct("month"), F.count("*"))) == [("A", 12, 12), ("B", 12, 12)]
+    joins = [line for line in g._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert len(joins) == 1 and " AND " not in joins[0]
+
+
 def test_audit_and_unfilled_gaps(spark):
     grid = spark.createDataFrame(
         [("A", 2001, 1, None), ("A", 2001, 2, 1.0), ("A", 2001, 3, None), ("A", 2001, 4, 3.0),
