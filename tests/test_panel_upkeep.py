@@ -11,6 +11,7 @@ from panelsmith.config import PRESETS
 from panelsmith.operators.spells import recession_spells
 from panelsmith.plans import build as B
 from panelsmith.plans import preflight as P
+from panelsmith.plans import queries as jobs
 from panelsmith.plans import refresh as N
 from panelsmith.plans.measures import SeriesSet
 from panelsmith.plans.reconcile import reconcile_sources
@@ -55,6 +56,21 @@ def test_a_stopped_build_is_replaced_by_the_next(spark, data_dir, tmp_path, monk
     assert built.summary.count() == 5
 
 
+def test_compared_windows_load_the_series_once(spark, data_dir, monkeypatch):
+    loads, load = [], B.fallback_series
+    monkeypatch.setattr(B, "fallback_series", lambda *args, **kw: loads.append(1) or load(*args, **kw))
+
+    def summary(build, out):
+        assert build.series.columns
+        status = spark.createDataFrame([("ownership", 1, "ok" if build.window.name == "standard" else "error")], "file string, rows long, status string")
+        return B.BuildOutput(out, status)
+
+    monkeypatch.setattr(B, "write_panel_set", summary)
+    got = rows(jobs.compare_panel_coverage(spark, os.path.join(data_dir, "sf0.001")))
+    assert got == [("ownership", "extended", "error", False), ("ownership", "standard", "ok", True)]
+    assert len(loads) == 1
+
+
 def test_readers_keep_the_old_set_until_the_new_one_is_whole(spark, tmp_path):
     folder = PublishedFolder(spark, str(tmp_path))
     for k in range(4):
