@@ -109,6 +109,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == near_classes(texts)
 
 
+def test_no_link_is_lost_among_many_alike_texts(spark, monkeypatch):
+    """Every text is alike to one other, and almost so to the rest, which shares its buckets."""
+    monkeypatch.setattr(near_dedup, "SPLIT_PASSES", 0)
+    monkeypatch.setattr(near_dedup, "COMPARED_AT_ONCE", 3)
+    rng, texts = random.Random(5), []
+    for family in range(60):
+        words = prose(50, 460).split()
+        for place in rng.sample(range(5, 450, 5), 7):
+            words[place] = f"new{family}"
+        texts += [" ".join(words), " ".join([*words, "end"])]
+    expected = near_classes(texts)
+    assert len(set(expected.values())) > 40
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, texts)).collect()} == expected
+
+
 def test_contamination_matches_every_window(spark):
     passage = prose(7, 30).split()
     texts = [*ODD, " ".join(passage[3:13]), "Pre " + ", ".join(passage[3:12]) + " post", prose(8, 40) + " " + " ".join(passage).upper(), "say short item! now", "gone"]
