@@ -18,17 +18,18 @@ Classes are the connected components of these links.
    signature, others in every pass.  Each part chooses two leaders and compares the members outside
    a leader's class with it.  Members of a part are more alike than those of its bucket, so near copies
    find each other while candidates keep growing with the rows, even where thousands of texts are alike but under 0.8.
-7. Buckets that hold several classes even then are finished exactly: some members at a time, all that lie outside the
-   bucket's largest class are compared with every member of another class.  No pair of a bucket stays open.
+7. Buckets that hold several classes even then are finished exactly: all members outside the
+   bucket's largest class are compared with every member of another class, in portions that grow with the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm.components import components
@@ -40,9 +41,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 SPLIT_PASSES = 7
-#: Members of each open bucket that the first of the last passes compares with all others.  Every further pass takes
-#: twice as many, so passes stay few; this bounds a pass, not the job.
-COMPARED_AT_ONCE = 16
 #: Texts at similarity 0.8 differ in 12 of 120 bits on average, and in more than this in fewer than one of 100,000 cases.
 MOST_DIFFERENT_BITS = 28
 #: What travels with each member of a bucket: signature bits, shingle parities and the number of shingles.
@@ -187,31 +185,28 @@ def _leader_pairs(placed: DataFrame, attempt: int) -> DataFrame:
     return _pairs(members.join(leaders, "key").where(apart & _may_be_similar("x", "y")))
 
 
-def _outsiders(placed: DataFrame) -> DataFrame:
-    """Members of open buckets outside the bucket's largest class, numbered by ``place`` within the bucket."""
+def _open_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of open buckets in different classes.  One of the two always lies outside the bucket's largest class."""
     sizes = placed.groupBy("key", "class").count()
-    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "class")).alias("_most"), F.count("*").alias("_classes")).where("_classes > 1")
-    outside = placed.join(largest.select("key", F.col("_most.class").alias("_largest")), "key").where("class <> _largest").drop("_largest")
-    return outside.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    outside = placed.join(largest.select("key", F.col("most.class").alias("largest")), "key").where("class <> largest")
+    x, y = (rows.select("key", F.struct("id", "class", *TRAITS).alias(name)) for rows, name in ((placed, "x"), (outside, "y")))
+    return _pairs(x.join(y, "key").where((F.col("x.class") != F.col("y.class")) & _may_be_similar("x", "y")))
 
 
 def _finished(classes: DataFrame, placed: DataFrame, checked: DataFrame) -> DataFrame:
     """``classes`` joined by all links that the open buckets in ``placed`` still hide.
 
-    The largest class is linked already, so every other pair of a bucket has a member among the outsiders.
-    Each is compared once with all members of other classes; links found on the way spare later comparisons.
+    Pairs are checked in portions, since each brings the shingles of two texts.
+    Links found in one portion spare comparisons in the next.
     """
-    waiting = stored(_outsiders(placed), "outsiders")
-    first, many = 0, COMPARED_AT_ONCE
-    while not waiting.where(F.col("place") > first).isEmpty():
-        now = waiting.where(F.col("place").between(first + 1, first + many))
-        first, many = first + many, 2 * many
-        current = classes.withColumnRenamed("class", "now")
-        x, y = (
-            rows.join(current, "id").select("key", F.struct("id", F.col("now").alias("class"), *TRAITS).alias(name))
-            for rows, name in ((placed, "x"), (now, "y"))
-        )
-        links = _links(_pairs(x.join(y, "key").where((F.col("x.class") != F.col("y.class")) & _may_be_similar("x", "y"))), checked)
+    pairs = stored(_open_pairs(placed).select("a", "b"), "open-pairs")
+    portions = math.ceil(pairs.count() / max(1, BANDS * checked.count()))
+    for k in range(portions):
+        portion = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == k)
+        for side in ("a", "b"):
+            portion = portion.join(classes.select(F.col("id").alias(side), F.col("class").alias(f"class_{side}")), side)
+        links = _links(portion.where("class_a <> class_b"), checked)
         if not links.isEmpty():
             classes = stored(_renamed(classes, _merged(links)), "classes")
     return classes

@@ -112,7 +112,6 @@ def test_near_duplicates_match_all_pairs(spark):
 def test_no_link_is_lost_among_many_alike_texts(spark, monkeypatch):
     """Every text is alike to one other, and almost so to the rest, which shares its buckets."""
     monkeypatch.setattr(near_dedup, "SPLIT_PASSES", 0)
-    monkeypatch.setattr(near_dedup, "COMPARED_AT_ONCE", 3)
     rng, texts = random.Random(5), []
     for family in range(60):
         words = prose(50, 460).split()
