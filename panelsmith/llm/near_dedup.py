@@ -19,7 +19,8 @@ Classes are the connected components of these links.
    a leader's class with it.  Members of a part are more alike than those of its bucket, so near copies
    find each other while candidates keep growing with the rows, even where thousands of texts are alike but under 0.8.
 7. Buckets that hold several classes even then are finished exactly: all members outside the
-   bucket's largest class are compared with every member of another class, in portions that grow with the rows.
+   bucket's largest class are compared with every member of another class.  The parities of 1024 slots rule out
+   pairs inside this join, and never a link, so the pairs that leave it are few beyond the links themselves.
 """
 
 from __future__ import annotations
@@ -131,21 +132,34 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def _may_be_similar(x: str, y: str) -> Column:
-    """Whether the sketches of two members leave room for a link.
+def _different(x: str, y: str, *bits: str) -> Column:
+    """In how many of their ``bits`` two members differ."""
+    return sum(F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in bits)
+
+
+def _different_slots(x: str, y: str) -> Column:
+    """In how many of the 1024 slots the parities of two texts differ."""
+    return sum(F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(1024 // 64))
+
+
+def _room_for_link(different_slots: Column, size: Column, other: Column) -> Column:
+    """Whether two texts of these sizes can be similar enough.
 
     Each slot of different parity takes at least one shingle that only one text
-    has, so this test and that of the sizes never rule out a link.
+    has, so this test never rules out a link.
     """
-    def different(*bits: str) -> Column:
-        return sum(F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in bits)
+    return different_slots * (1 + SIMILARITY) <= (size + other) * (1 - SIMILARITY) + 1e-6
+
 
+def _sizes_and_parities_allow(x: str, y: str) -> Column:
+    """Whether two members may be similar by their sizes and parities, which never rule out a link."""
     one, other = F.col(f"{x}.size"), F.col(f"{y}.size")
-    return (
-        (F.least(one, other) >= SIMILARITY * F.greatest(one, other))
-        & (different("odd_a", "odd_b") * (1 + SIMILARITY) <= (one + other) * (1 - SIMILARITY) + 1e-6)
-        & (different("bits_a", "bits_b") <= MOST_DIFFERENT_BITS)
-    )
+    return (F.least(one, other) >= SIMILARITY * F.greatest(one, other)) & _room_for_link(_different(x, y, "odd_a", "odd_b"), one, other)
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """Whether the sketches of two members, signature bits included, leave room for a link."""
+    return _sizes_and_parities_allow(x, y) & (_different(x, y, "bits_a", "bits_b") <= MOST_DIFFERENT_BITS)
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -185,13 +199,19 @@ def _leader_pairs(placed: DataFrame, attempt: int) -> DataFrame:
     return _pairs(members.join(leaders, "key").where(apart & _may_be_similar("x", "y")))
 
 
-def _open_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of open buckets in different classes.  One of the two always lies outside the bucket's largest class."""
+def _open_pairs(placed: DataFrame, checked: DataFrame) -> DataFrame:
+    """All pairs of open buckets in different classes but those that cannot be links.
+
+    One of the two always lies outside the bucket's largest class.  Only tests that
+    never rule out a link are used here, not the signature's bits.
+    """
+    placed = placed.join(checked.select("id", "odd_slots"), "id")
     sizes = placed.groupBy("key", "class").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
     outside = placed.join(largest.select("key", F.col("most.class").alias("largest")), "key").where("class <> largest")
-    x, y = (rows.select("key", F.struct("id", "class", *TRAITS).alias(name)) for rows, name in ((placed, "x"), (outside, "y")))
-    return _pairs(x.join(y, "key").where((F.col("x.class") != F.col("y.class")) & _may_be_similar("x", "y")))
+    x, y = (rows.select("key", F.struct("id", "class", *TRAITS, "odd_slots").alias(name)) for rows, name in ((placed, "x"), (outside, "y")))
+    near = _sizes_and_parities_allow("x", "y") & _room_for_link(_different_slots("x.odd_slots", "y.odd_slots"), F.col("x.size"), F.col("y.size"))
+    return _pairs(x.join(y, "key").where((F.col("x.class") != F.col("y.class")) & near))
 
 
 def _finished(classes: DataFrame, placed: DataFrame, checked: DataFrame) -> DataFrame:
@@ -200,7 +220,7 @@ def _finished(classes: DataFrame, placed: DataFrame, checked: DataFrame) -> Data
     Pairs are checked in portions, since each brings the shingles of two texts.
     Links found in one portion spare comparisons in the next.
     """
-    pairs = stored(_open_pairs(placed).select("a", "b"), "open-pairs")
+    pairs = stored(_open_pairs(placed, checked).select("a", "b"), "open-pairs")
     portions = math.ceil(pairs.count() / max(1, BANDS * checked.count()))
     for k in range(portions):
         portion = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == k)
@@ -228,8 +248,7 @@ def _links(pairs: DataFrame, checked: DataFrame) -> DataFrame:
     """
     for side in ("a", "b"):
         pairs = pairs.join(checked.select(F.col("id").alias(side), F.col("odd_slots").alias(f"odd_{side}"), (F.octet_length("shingles") / 8).alias(f"size_{side}")), side)
-    different = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    near = pairs.where(different * (1 + SIMILARITY) <= (F.col("size_a") + F.col("size_b")) * (1 - SIMILARITY) + 1e-6)
+    near = pairs.where(_room_for_link(_different_slots("odd_a", "odd_b"), F.col("size_a"), F.col("size_b")))
     return stored(
         near.select("a", "b", "class_a", "class_b").join(checked.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .join(checked.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")

@@ -123,6 +123,26 @@ def test_no_link_is_lost_among_many_alike_texts(spark, monkeypatch):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, texts)).collect()} == expected
 
 
+def test_texts_just_under_the_similarity_are_ruled_out_before_their_shingles_are_fetched(spark, monkeypatch):
+    """Every text is alike to one other at 0.8 or more and to all the rest at 0.7 to 0.8; only the first are worth a full check."""
+    monkeypatch.setattr(near_dedup, "SPLIT_PASSES", 0)
+    rng, base, texts = random.Random(6), prose(51, 460).split(), []
+    for family in range(60):
+        words = list(base)
+        for place in rng.sample(range(5, 450, 5), 14):
+            words[place] = f"new{family}"
+        texts += [" ".join(words), " ".join([*words, "end"])]
+    pairs, found = near_dedup._open_pairs, []
+
+    def counted(*tables):
+        found.append(pairs(*tables))
+        return found[-1]
+
+    monkeypatch.setattr(near_dedup, "_open_pairs", counted)
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, texts)).collect()} == near_classes(texts)
+    assert found[0].count() <= 2 * len(texts)
+
+
 def test_contamination_matches_every_window(spark):
     passage = prose(7, 30).split()
     texts = [*ODD, " ".join(passage[3:13]), "Pre " + ", ".join(passage[3:12]) + " post", prose(8, 40) + " " + " ".join(passage).upper(), "say short item! now", "gone"]
