@@ -121,6 +121,15 @@ def test_series_are_packed_whatever_the_order_of_their_lines(spark, measures):
     assert packed.count() == 2
 
 
+def test_partitions_of_packed_series_grow_with_the_landed_lines(spark, measures, monkeypatch):
+    monkeypatch.setattr(S, "PARTITION_LINES", 10, raising=False)
+    lines = [(f"run=1/{a:04d}UR.csv", f"{a:04d}UR", n, f"2001-{n - 1:02d}-01", str(a + n), None, T1) for a in range(20) for n in range(2, 8)]
+    obs = _obs(spark, lines)
+    packed = S.landed_series(obs, S.split_series_id(S.current_landings(obs), measures))
+    assert packed.rdd.getNumPartitions() == 12
+    assert {r["code"]: [p["value"] for p in r["points"]] for r in packed.collect()} == {f"{a:04d}": [float(a + n) for n in range(2, 8)] for a in range(20)}
+
+
 def test_series_summary_combines_rows_without_sorting_them(spark):
     obs = spark.createDataFrame(
         [("A1UR", dt.date(2001, 2, 1), None, "csv"), ("A1UR", dt.date(2001, 1, 1), 2.0, "csv")], "series_id string, date date, value double, source string"
