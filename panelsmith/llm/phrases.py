@@ -4,16 +4,19 @@ Phrases are counted in suffix trees cut off at the depth of the longest phrase,
 built apart from each other by vertical partitioning:
 
 1. Each part of the corpus lists its suffixes, cut to that depth, with their counts: the leaves.
-2. A prefix whose leaves exceed the memory budget is extended by a further word, so that no subtree is too large.
-   Prefixes are then dealt to groups that meet the budget together.
+2. A prefix whose leaves exceed the memory budget is divided by the next word: its subtrees are dealt to shares that meet
+   the budget, and the subtrees of a share stay together.  A share that is still too large, since one of its words is very
+   frequent, is extended by that word and divided again.  Prefixes and shares are then dealt to groups that meet the budget together.
 3. Each group builds its subtrees from its sorted leaves alone; a phrase's count is the total of the leaves below its node.
 
-Extended prefixes are the only nodes that spread over several groups, and their counts are known from step 2.
+Divided prefixes are the only nodes that spread over several groups, and their counts are known from step 2.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ SHARES = 64
 PART_BYTES = 4 << 20
 FRAGMENTS = "lang string, prefix string, tails string, counts binary, leaves long, n long"
 FRAGMENT_NAMES = [column.split()[0] for column in FRAGMENTS.split(", ")]
+#: The share of a prefix that wasn't divided.
+WHOLE = -1
 
 _SPACE, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -118,13 +123,34 @@ def _lines(rows: pa.RecordBatch | pa.Table) -> tuple[pa.Array, np.ndarray, np.nd
     return tails.flatten(), counts, pc.list_parent_indices(tails).to_numpy()
 
 
+def _further(batch: pa.RecordBatch) -> tuple[pa.StructArray, pa.Array, np.ndarray, np.ndarray]:
+    """The lines that go on after the prefix, cut into the next ``word`` and the ``rest``; then the lines, their counts and rows."""
+    lines, counts, row = _lines(batch)
+    further = pc.not_equal(lines, "").to_numpy(zero_copy_only=False)
+    lines = lines.filter(pa.array(further))
+    return pc.extract_regex(lines, r"^(?P<word>[^ ]+) ?(?P<rest>(?s:.*))$"), lines, counts[further], row[further]
+
+
+def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments dealt to ``shares`` by the next word; suffixes that end with the prefix are left out."""
+    for batch in batches:
+        cut, lines, counts, row = _further(batch)
+        word = cut.field("word").dictionary_encode()
+        codes = np.array([zlib.crc32(w.encode()) for w in word.dictionary.to_pylist()], np.int64)
+        share = codes[word.indices.to_numpy()] % batch["shares"].to_numpy()[row]
+        # Lines keep their order within a share.
+        order = np.lexsort([share, row])
+        share, row = share[order], row[order]
+        same = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(share, prepend=-1) != 0))
+        of = pa.array(row[same])
+        divided = _fragments(batch["lang"].take(of), batch["prefix"].take(of), lines.take(pa.array(order)), counts[order], same)
+        yield divided.append_column("share", pa.array(share[same]))
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fragments whose prefixes are one word longer; suffixes that end with the prefix are left out."""
     for batch in batches:
-        lines, counts, row = _lines(batch)
-        further = pc.not_equal(lines, "").to_numpy(zero_copy_only=False)
-        lines, counts, row = lines.filter(pa.array(further)), counts[further], row[further]
-        cut = pc.extract_regex(lines, r"^(?P<word>[^ ]+) ?(?P<rest>(?s:.*))$")
+        cut, _, counts, row = _further(batch)
         word, rest = cut.field("word"), cut.field("rest")
         codes = word.dictionary_encode().indices.to_numpy()
         # The lines of a fragment are sorted, so those with the same next word follow each other.
@@ -135,7 +161,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grow(depth: int, least: int):
-    """Counts of all nodes from a group's prefixes down."""
+    """Counts of all nodes from a group's prefixes down, without the divided prefixes themselves."""
     def grow(rows: pa.Table) -> pa.Table:
         lines, counts, row = _lines(rows)
         roots = pc.binary_join_element_wise(rows["lang"], rows["prefix"], "\n").combine_chunks().dictionary_encode()
@@ -147,12 +173,13 @@ def _grow(depth: int, least: int):
         levels = [roots.indices.to_numpy()[row], *(s.indices.to_numpy()[tail] for s in starts)]
         order = np.lexsort(levels[::-1])
         levels, counts, length = [x[order] for x in levels], counts[order], length[tail[order]]
+        whole = rows["share"].to_numpy()[row[order]] == WHOLE
         new, found = np.zeros(len(order), bool), []
         for k, level in enumerate(levels):
             new = new | (np.diff(level, prepend=-1) != 0)
             at = np.flatnonzero(new)
             totals = np.add.reduceat(counts, at)
-            often = (totals >= least) & (length[at] >= k)
+            often = (totals >= least) & (length[at] >= k) & (whole[at] | (k > 0))
             kept = at[often]
             phrase = roots.dictionary.take(pa.array(levels[0][kept]))
             if k:
@@ -169,23 +196,31 @@ def phrase_counts(fragments: DataFrame, depth: int = MOST_WORDS, least: int = LE
     ``fragments`` are written :func:`suffix_fragments`.
     """
     total = fragments.agg(F.sum("leaves")).first()[0] or 0
-    ready, known = None, None
+    ready, known, node, part = [], [], ["lang", "prefix"], ["lang", "prefix", "share"]
     for words in range(1, depth):
-        # At most total / budget prefixes exceed the budget.
-        sizes = fragments.groupBy("lang", "prefix").agg(F.sum("leaves").alias("leaves"), F.sum("n").alias("count"))
-        large = stored(sizes.where(F.col("leaves") > budget), "large-prefixes")
+        # At most total / budget prefixes exceed the budget.  Shares are half full on average.
+        sizes = fragments.groupBy(*node).agg(F.sum("leaves").alias("leaves"), F.sum("n").alias("count"))
+        shares = F.ceil(F.col("leaves") * 2 / budget).alias("shares")
+        large = stored(sizes.where(F.col("leaves") > budget).select(*node, "count", shares), "large-prefixes")
         if large.isEmpty():
             break
-        nodes = large.where(F.col("count") >= least).select("lang", F.col("prefix").alias("phrase"), F.lit(words).alias("words"), "count")
-        known = nodes if known is None else known.union(nodes)
-        small = fragments.join(large, ["lang", "prefix"], "left_anti")
-        ready = small if ready is None else ready.union(small)
-        fragments = stored(fragments.join(large.select("lang", "prefix"), ["lang", "prefix"], "left_semi").select(*FRAGMENT_NAMES).mapInArrow(_extend, FRAGMENTS), "longer-prefixes")
-    ready = fragments if ready is None else ready.union(fragments)
-    group = F.pmod(F.xxhash64("lang", "prefix"), F.lit(max(1, -(-total // budget))))
-    trees = ready.select(group.alias("tree_group"), "lang", "prefix", "tails", "counts").groupBy("tree_group")
+        known.append(large.where(F.col("count") >= least).select("lang", F.col("prefix").alias("phrase"), F.lit(words).alias("words"), "count"))
+        ready.append(fragments.join(large, node, "left_anti").withColumn("share", F.lit(WHOLE).cast("long")))
+        divided = fragments.join(large.select(*node, "shares"), node).select(*FRAGMENT_NAMES, "shares")
+        divided = stored(divided.mapInArrow(_divide, f"{FRAGMENTS}, share long"), "divided-prefixes")
+        full = stored(divided.groupBy(*part).agg(F.sum("leaves").alias("leaves")).where(F.col("leaves") > budget).select(*part), "full-shares")
+        if words == depth - 1 or full.isEmpty():  # a share of single words can't be divided further
+            ready.append(divided)
+            fragments = None
+            break
+        ready.append(divided.join(full, part, "left_anti"))
+        fragments = stored(divided.join(full, part, "left_semi").select(*FRAGMENT_NAMES).mapInArrow(_extend, FRAGMENTS), "longer-prefixes")
+    if fragments is not None:
+        ready.append(fragments.withColumn("share", F.lit(WHOLE).cast("long")))
+    group = F.pmod(F.xxhash64(*part), F.lit(max(1, -(-total // budget))))
+    trees = reduce(DataFrame.unionByName, ready).select(group.alias("tree_group"), *part, "tails", "counts").groupBy("tree_group")
     counts = trees.applyInArrow(_grow(depth, least), "lang string, phrase string, words int, count long")
-    return stored(counts if known is None else counts.union(known), "phrase-counts")
+    return stored(reduce(DataFrame.union, known, counts), "phrase-counts")
 
 
 def scored_phrases(counts: DataFrame, absorbed: int = ABSORBED_PERCENT) -> DataFrame:

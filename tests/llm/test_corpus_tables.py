@@ -170,6 +170,24 @@ def test_phrases(folder, spark, monkeypatch, budget):
     assert sorted(map(tuple, found)) == plain_phrases([(r[2], r[1]) for r in rows], 25)
 
 
+def test_divided_prefixes_keep_many_next_words_in_a_row(spark, monkeypatch):
+    """A frequent word with many different successors is divided into a few shares, not into a row for each successor."""
+    sizes, store = {}, phrases.stored
+
+    def counted(df, name):
+        table = store(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(phrases, "stored", counted)
+    docs = spark.createDataFrame([(". ".join(f"the w{k} end" for k in range(600)), "en")] * 10, "text string, lang string").coalesce(1)
+    fragments = store(phrases.suffix_fragments(docs), "fragments")
+    found = {r.phrase: r["count"] for r in phrases.phrase_counts(fragments, budget=400).collect()}
+    assert found["the"] == 6000 and all(found[f"the w{k}"] == found[f"the w{k} end"] == 10 for k in range(600))
+    assert sizes.pop("phrase-counts") == len(found) == 2 + 4 * 600
+    assert max(sizes.values()) <= 300, sizes
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, left, right = 3 * 10**12 + 1, 7 * 10**12, 4 * 10**12 + 3
     counts = spark.createDataFrame([("en", "x y", 2, a), ("en", "x", 1, left), ("en", "y", 1, right)], "lang string, phrase string, words int, count long")
